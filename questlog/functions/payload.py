@@ -68,7 +68,7 @@ def classify_payload(value="value") -> Column:
     single = (
         wrapped.isNotNull()
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL))
-        & F.try_variant_get(wrapped, "$[2]").isNull()
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     doc = F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
     first_char = F.substring(F.ltrim(payload_text(value)), 1, 1)
