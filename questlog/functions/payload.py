@@ -88,3 +88,29 @@ def classify_payload(value="value") -> Column:
         reason.isNotNull().alias("malformed"),
         reason.alias("reason"),
     )
+
+
+def strict_json(text) -> Column:
+    """The single JSON value held by ``text`` as a VARIANT, or NULL when it is not exactly one value.
+
+    White space around the value is allowed; trailing text, a second value,
+    single quotes or an empty string give NULL.  A JSON ``null`` gives a
+    variant null, which is not SQL NULL.
+    """
+    t = _col(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"\\u0001end"]')))
+    single = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL))
+              & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
+
+
+def json_object(text) -> Column:
+    """The JSON object held by ``text`` as a VARIANT, or NULL when the text is not exactly one object."""
+    t = _col(text)
+    return F.when(F.substring(F.ltrim(t), 1, 1) == F.lit("{"), strict_json(t))
+
+
+def string_field(doc, name: str) -> Column:
+    """Top-level field of a VARIANT object when it is a JSON string, else NULL."""
+    raw = F.try_variant_get(_col(doc), "$['" + name.replace("'", "\\'") + "']", "variant")
+    return F.when(F.schema_of_variant(raw) == F.lit("STRING"), F.try_variant_get(raw, "$", "string"))
