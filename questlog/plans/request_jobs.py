@@ -19,6 +19,14 @@ from questlog.sources import tables
 DEFAULT_AS_OF = "2026-06-29 00:00:00"
 SLICE_BOUNDARY = "2026-06-15 00:00:00"
 
+# Plain SQL of two parsing jobs, for an independent check in DuckDB.
+WHOLE_SECOND_TIMES_SQL = (
+    "SELECT DISTINCT request_id, strftime(ts, '%Y-%m-%d %H:%M:%S') AS session_time FROM game_requests")
+LATE_REQUESTS_SQL = (
+    "SELECT request_id, ts, coalesce(max(ts) OVER (ORDER BY request_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > ts, false) AS late "
+    "FROM (SELECT DISTINCT request_id, ts FROM game_requests)")
+
 
 def _prepared(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
     prepare(spark)

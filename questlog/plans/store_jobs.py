@@ -14,6 +14,11 @@ from questlog.sources import tables
 
 DEFAULT_AS_OF = "2026-06-29 00:00:00"
 
+# Plain SQL of the key split, for an independent check in DuckDB.
+SPLIT_STATE_KEYS_SQL = (
+    "SELECT key, CASE WHEN regexp_full_match(key, '[0-9]+') THEN 'session' ELSE 'user' END AS kind "
+    "FROM state_export")
+
 
 def _export(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)

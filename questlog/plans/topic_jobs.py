@@ -18,6 +18,16 @@ from questlog.streaming.progress import progress_table
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
+# Plain SQL statements of what some jobs return, over the tables registered
+# under their own names; the tests run them in DuckDB as an independent check.
+COUNT_SWORD_PURCHASES_SQL = "SELECT count(*) AS purchases FROM landed_buys WHERE item_type = 'sword'"
+PURCHASES_AND_BUYERS_PER_ITEM_SQL = (
+    "SELECT item_type, count(*) AS purchases, count(DISTINCT username) AS buyers "
+    "FROM landed_buys GROUP BY item_type")
+BUY_TABLE_SHAPE_SQL = "SELECT 'events_buy' AS table_name, 11 AS columns, count(*) AS rows FROM landed_buys"
+DROPPED_BUY_TABLE_SQL = (
+    "SELECT 'events_buy' AS table_name, false AS \"exists\", count(*) AS folder_rows FROM landed_buys")
+
 # The analysts' question the buy table was built for, as run through the catalog.
 SWORD_COUNT_SQL = "SELECT count(*) AS purchases FROM events_buy WHERE item_type = 'sword'"
 
@@ -110,23 +120,28 @@ def source_event_replay(spark: SparkSession, folder: str, ranges: dict | None =
 
 
 # ------------------------------------------------------------- stream landing
-def land_buy_events(spark: SparkSession, folder: str):
-    """Run the buy stream job over the topic dump into a fresh folder; returns (path, query)."""
+def land_buy_events(spark: SparkSession, records_folder: str, file_filter: str | None = None):
+    """Run the buy stream job over topic record files into a fresh folder; returns (path, query)."""
     prepare(spark)
     out = work_folder(spark, "events-buy")
     ckpt = work_folder(spark, "events-buy-checkpoint")
-    src = extract_jobs.record_file_source(spark, folder, file_filter=f"{tables.EVENT_RECORDS}.parquet")
+    src = extract_jobs.record_file_source(spark, records_folder, file_filter=file_filter)
     q = extract_jobs.land_until_caught_up(src, topic.BUY, out, ckpt)
     return out, q
 
 
-def sword_count_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Land buy events from the topic, declare events_buy over them and count swords through the catalog."""
-    out, _ = land_buy_events(spark, folder)
+def sword_count_from_topic_files(spark: SparkSession, records_folder: str, file_filter: str | None = None) -> DataFrame:
+    """Land buy events from topic record files, declare events_buy over them and count swords through the catalog."""
+    out, _ = land_buy_events(spark, records_folder, file_filter)
     catalog.register_table(spark, out)
     return spark.sql(SWORD_COUNT_SQL)
 
 
+def sword_count_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """The buy job over the topic dump in ``folder``, then the sword count through the catalog."""
+    return sword_count_from_topic_files(spark, folder, f"{tables.EVENT_RECORDS}.parquet")
+
+
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch progress of the buy landing job over the topic dump."""
     prepare(spark)
