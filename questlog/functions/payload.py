@@ -48,11 +48,13 @@ def utc_wall_clock(ts="timestamp") -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), zoneless_epoch())
 
 
-def parsed_document(value="value") -> Column:
-    """The payload parsed strictly as a VARIANT wrapper ``[doc, sentinel]``, or NULL."""
-    text = payload_text(value)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"\\u0001end"]'))
-    return F.when(F.is_valid_utf8(_col(value)), F.try_parse_json(wrapped))
+def _wrapped_parse(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0001end"]')))
+
+
+def _single_value(wrapped: Column) -> Column:
+    return (F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL), F.lit(False))
+            & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
 
 
 def classify_payload(value="value") -> Column:
@@ -63,32 +65,34 @@ def classify_payload(value="value") -> Column:
       object without that key) or NULL for a well-formed event.
     * ``event_type`` is the top-level value when it is a JSON string, exactly as
       written (escapes decoded); otherwise NULL.
+
+    The parse is written once and referenced without conditions around it, so
+    code generation can evaluate it once per row.
     """
-    wrapped = parsed_document(value)
-    single = (
-        wrapped.isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    doc = F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
-    first_char = F.substring(F.ltrim(payload_text(value)), 1, 1)
-    is_object = single & (first_char == F.lit("{"))
-    raw_type = F.when(is_object, F.try_variant_get(doc, "$.event_type", "variant"))
+    v = _col(value)
+    text = payload_text(v)
+    wrapped = _wrapped_parse(text)
+    single = F.is_valid_utf8(v) & _single_value(wrapped)
+    is_object = single & (F.substring(F.ltrim(text), 1, 1) == F.lit("{"))
+    raw_type = F.try_variant_get(wrapped, "$[0].event_type", "variant")
     has_type = is_object & raw_type.isNotNull()
-    type_is_string = F.schema_of_variant(raw_type) == F.lit("STRING")
-    event_type = F.when(has_type & type_is_string, F.try_variant_get(raw_type, "$", "string"))
-    reason = (
-        F.when(~single | single.isNull(), F.lit(INVALID_JSON))
-        .when(~is_object, F.lit(NOT_OBJECT))
-        .when(~has_type, F.lit(NO_EVENT_TYPE))
-    )
-    return F.struct(
-        doc.alias("doc"),
-        event_type.alias("event_type"),
-        reason.isNotNull().alias("malformed"),
-        reason.alias("reason"),
-    )
+    is_string = F.coalesce(F.schema_of_variant(raw_type) == F.lit("STRING"), F.lit(False))
+    event_type = F.when(has_type & is_string, F.try_variant_get(wrapped, "$[0].event_type", "string"))
+    reason = (F.when(~single, F.lit(INVALID_JSON))
+              .when(~is_object, F.lit(NOT_OBJECT))
+              .when(~has_type, F.lit(NO_EVENT_TYPE)))
+    doc = F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.struct(doc.alias("doc"), event_type.alias("event_type"),
+                    reason.isNotNull().alias("malformed"), reason.alias("reason"))
+
 
+def lax_event_type(value="value") -> Column:
+    """event_type as a lenient JSON reader sees it (last repeated key wins).
+
+    Whenever the strict reading yields a string event_type, this yields the
+    same string, so it is a cheap pre-filter before the strict check.
+    """
+    return F.from_json(payload_text(value), "event_type string")["event_type"]
 
 def strict_json(text) -> Column:
     """The single JSON value held by ``text`` as a VARIANT, or NULL when it is not exactly one value.
@@ -97,11 +101,8 @@ def strict_json(text) -> Column:
     single quotes or an empty string give NULL.  A JSON ``null`` gives a
     variant null, which is not SQL NULL.
     """
-    t = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"\\u0001end"]')))
-    single = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL))
-              & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
-    return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
+    wrapped = _wrapped_parse(_col(text))
+    return F.when(_single_value(wrapped), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_object(text) -> Column:

@@ -103,10 +103,10 @@ class Replay:
 
     def __init__(self, requests: DataFrame, idle_rule: str = clock.ELAPSED,
                  prior: PriorState | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                 catalog=http.CATALOG_ITEMS, stage: bool = True):
+                 catalog=http.CATALOG_ITEMS, stage: bool = True, stage_input: bool = True):
         if idle_rule not in clock.IDLE_RULES:
             raise ValueError(f"unknown idle rule {idle_rule!r}")
-        self.requests = materialize(requests) if stage else requests
+        self.requests = materialize(requests) if (stage and stage_input) else requests
         self.stage = stage
         self.idle_rule = idle_rule
         self.prior = prior

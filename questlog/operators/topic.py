@@ -83,8 +83,11 @@ def _guard(malformed: Column, on_malformed: str) -> Column:
 
 def family_records(records: DataFrame, family: EventFamily, on_malformed: str = DROP) -> DataFrame:
     """Records whose event_type is exactly one of the family's types; malformed ones dropped (or fail)."""
+    types = list(family.event_types)
+    if on_malformed == DROP:
+        records = records.where(payload.lax_event_type("value").isin(types))
     c = classify(records)
-    keep = F.col("ev.event_type").isin(list(family.event_types))
+    keep = F.col("ev.event_type").isin(types)
     return c.where(_guard(F.col("ev.malformed"), on_malformed) & keep)
 
 
