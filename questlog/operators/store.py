@@ -52,6 +52,8 @@ def profiles(export: DataFrame, user_rows_only: bool = False) -> DataFrame:
         (raw_time.isNotNull() & ~F.coalesce(F.is_variant_null(raw_time), F.lit(False))).alias("has_clock_field"),
         clock.parse_session_time(payload.string_field(doc, "session_datetime")).alias("clock"),
         F.when(inv_kind.startswith("ARRAY"), F.try_variant_get(inv, "$", "array<string>")).alias("inventory"),
+        F.when(inv_kind.startswith("ARRAY"), F.array_size(F.try_variant_get(inv, "$", "array<variant>")))
+        .alias("inventory_size"),
         (inv.isNull() | F.coalesce(F.is_variant_null(inv), F.lit(False))).alias("inventory_missing"),
         payload.string_field(doc, "guild").alias("guild"),
     )
@@ -69,7 +71,8 @@ def sessions_with_profiles(export: DataFrame, user_rows_only: bool) -> DataFrame
     s = with_kinds(export).where(F.col("kind") == SESSION).select(
         F.col("key").alias("session_id"), F.col("value").alias("owner"))
     p = profiles(export, user_rows_only).select(
-        F.col("username").alias("p_username"), "session_text", "has_clock_field", "clock", "inventory")
+        F.col("username").alias("p_username"), "session_text", "has_clock_field", "clock", "inventory",
+        "inventory_size")
     return s.join(p, s["owner"] == p["p_username"], "left")
 
 

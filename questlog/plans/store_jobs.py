@@ -52,7 +52,7 @@ def join_user_profile(spark: SparkSession, folder: str) -> DataFrame:
     return s.select(
         "session_id", F.col("owner").alias("username"), has.alias("has_profile"),
         F.when(has, F.col("session_text")).alias("session_datetime"),
-        F.when(has, F.size("inventory")).cast("int").alias("inventory_size"))
+        F.when(has, F.col("inventory_size")).cast("int").alias("inventory_size"))
 
 
 def status_report_snapshot(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -87,7 +87,8 @@ def username_with_space(text):
     user = F.try_variant_get(doc, "$[0].username", "variant")
     is_object = F.substring(F.ltrim(text), 1, 1) == F.lit("{")
     is_string = F.schema_of_variant(user) == F.lit("STRING")
-    return F.when(single & is_object & is_string, F.try_variant_get(user, "$", "string").contains(" "))
+    return F.when(F.is_valid_utf8(text) & single & is_object & is_string,
+                  F.try_variant_get(user, "$", "string").contains(" "))
 
 
 def filter_custom_predicate(spark: SparkSession, folder: str, predicate=None, on_malformed: str = topic.DROP) -> DataFrame:
