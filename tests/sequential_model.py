@@ -77,3 +77,42 @@ def replay(rows, rule="elapsed"):
             outcome = "not_found"
         out[r["request_id"]] = dict(action=a, username=user, outcome=outcome, idle=idle)
     return out, users, sessions
+
+
+def events(rows, rule="elapsed"):
+    """The JSON events the server publishes, as dicts keyed by request id (headers merged in)."""
+    users, sessions, out = {}, {}, {}
+    decisions, _, _ = replay(rows, rule)
+
+    def stamp(r):
+        return r["ts"].strftime("%Y-%m-%d %H:%M:%S")
+
+    for r in sorted(rows, key=lambda r: (r["ts"], r["request_id"])):
+        d = decisions[r["request_id"]]
+        a, ev = r["action"], None
+        if a == "default":
+            ev = {"event_type": "default"}
+        elif d["outcome"] != "ok":
+            pass
+        elif a == "signup":
+            users[d["username"]] = {"password": r["q_password"], "inventory": [], "guild": None}
+            ev = {"event_type": "signup", "return_code": "0",
+                  "user_info": {"password": r["q_password"], "session_datetime": stamp(r), "inventory": []}}
+        elif a == "login":
+            u = users[d["username"]]
+            info = {"password": u["password"], "session_datetime": stamp(r), "inventory": list(u["inventory"])}
+            if u["guild"] is not None:
+                info["guild"] = u["guild"]
+            ev = {"event_type": "login", "user_info": info}
+        elif a == "buy":
+            u = users[d["username"]]
+            u["inventory"].append(r["param"])
+            ev = {"event_type": "buy_item", "username": d["username"], "item_type": r["param"],
+                  "inventory": list(u["inventory"]), "item_quality": "common"}
+        elif a == "join_guild":
+            users[d["username"]]["guild"] = r["param"]
+            ev = {"event_type": "join_guild", "username": d["username"], "guild_name": r["param"]}
+        if ev is not None:
+            ev.update(r["headers"])
+            out[r["request_id"]] = ev
+    return out
