@@ -22,9 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-
-
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``out`` = ``agg`` of ``value`` over earlier rows.
@@ -55,19 +52,20 @@ def _combine(name: str, local: Column, carry: Column) -> Column:
         F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0)))
 
 
-def prefix_scan(df: DataFrame, key: str, bucket: Column, order: list[str],
+def prefix_scan(df: DataFrame, key: str, bucket: str, order: list[str],
                 specs: list[Running]) -> DataFrame:
     """Add one column per spec with the running aggregate of ``key``'s rows in ``order``.
 
-    ``bucket`` must not decrease along ``order`` within a key (for example a
-    time bucket of the ordering timestamp).
+    ``bucket`` names a column that must not decrease along ``order`` within a
+    key (for example a time bucket of the ordering timestamp).  Keeping the
+    same bucket column across several scans lets later scans reuse the
+    partitioning by ``(key, bucket)`` instead of shuffling again.
     """
-    staged = df.withColumn(BUCKET, bucket)
+    staged = df
     for i, spec in enumerate(specs):
         staged = staged.withColumn(f"_v{i}", spec.value)
-    staged = staged.repartition(key, BUCKET)
 
-    ordered = Window.partitionBy(key, BUCKET).orderBy(*order)
+    ordered = Window.partitionBy(key, bucket).orderBy(*order)
     incl = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = ordered.rowsBetween(Window.unboundedPreceding, -1)
     local = staged
@@ -75,14 +73,14 @@ def prefix_scan(df: DataFrame, key: str, bucket: Column, order: list[str],
         frame = incl if spec.inclusive else excl
         local = local.withColumn(f"_l{i}", _agg(spec.agg, F.col(f"_v{i}")).over(frame))
 
-    summary = staged.groupBy(key, BUCKET).agg(
+    summary = staged.groupBy(key, bucket).agg(
         *[_agg(spec.agg, F.col(f"_v{i}")).alias(f"_b{i}") for i, spec in enumerate(specs)])
-    earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(key, BUCKET, *[
+    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(key, bucket, *[
         _agg(spec.agg, F.col(f"_b{i}")).over(earlier).alias(f"_c{i}") for i, spec in enumerate(specs)])
 
-    joined = local.join(carry, [key, BUCKET], "left")
+    joined = local.join(carry, [key, bucket], "left")
     for i, spec in enumerate(specs):
         joined = joined.withColumn(spec.out, _combine(spec.agg, F.col(f"_l{i}"), F.col(f"_c{i}")))
-    drop = [BUCKET] + [f"_{p}{i}" for i in range(len(specs)) for p in ("v", "l", "c")]
+    drop = [f"_{p}{i}" for i in range(len(specs)) for p in ("v", "l", "c")]
     return joined.drop(*drop)

@@ -282,13 +282,13 @@ class Replay:
         rows = start_rows.unionByName(owned_rows)
 
         refreshing = F.col("kind").isin(KIND_START, KIND_REFRESH)
-        bucket = F.floor(F.col("sec") / F.lit(self.bucket_seconds))
+        rows = rows.withColumn("_bucket", F.floor(F.col("sec") / F.lit(self.bucket_seconds)))
         order = ["ts", "request_id"]
-        scanned = prefix_scan(rows, "username", bucket, order, [
+        scanned = prefix_scan(rows, "username", "_bucket", order, [
             Running("prev_sec", F.when(refreshing, F.col("sec")), "max", inclusive=False)])
         breaks = refreshing & (F.col("prev_sec").isNull()
                                | (F.col("sec") - F.col("prev_sec") > F.lit(clock.SESSION_TIMEOUT_SECONDS)))
-        scanned = prefix_scan(scanned, "username", bucket, order, [
+        scanned = prefix_scan(scanned, "username", "_bucket", order, [
             Running("seg_start", F.when(breaks, F.col("sec")), "max", inclusive=True)])
 
         segments = scanned.groupBy("username", "seg_start").agg(
@@ -408,8 +408,9 @@ class Replay:
         """
         buys = self.accepted_actions.where(F.col("action") == http.BUY).select(
             "username", "ts", "request_id", "sec", "item")
-        scanned = prefix_scan(buys, "username", F.floor(F.col("sec") / F.lit(self.bucket_seconds)),
-                              ["ts", "request_id"], [Running("position", F.lit(1), "sum", inclusive=True)])
+        buys = buys.withColumn("_bucket", F.floor(F.col("sec") / F.lit(self.bucket_seconds)))
+        scanned = prefix_scan(buys, "username", "_bucket", ["ts", "request_id"],
+                              [Running("position", F.lit(1), "sum", inclusive=True)]).drop("_bucket")
         if self.prior is not None:
             base = self.prior.users.select("username", F.size(F.coalesce("inventory", F.array())).alias("_base"))
             scanned = scanned.join(base, "username", "left").withColumn(

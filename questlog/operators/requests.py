@@ -14,17 +14,23 @@ PARSED_COLUMNS = [
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """Drop logged copies: rows with the same request_id are the same request.
+    """Drop logged copies: rows with the same request_id are exact copies of one request.
 
-    Copies are exact, so any one of them may stand for the request.  This is a
-    hash aggregation on the id with map-side pre-aggregation; ids are spread
-    evenly, so no task is hot.
+    Because copies are equal in every column, a ``distinct`` removes them: a
+    hash aggregation with map-side pre-aggregation on columns that hash and
+    compare (a MAP column is carried as its entry array for this step).
     """
-    return requests.dropDuplicates(["request_id"])
+    has_map = "headers" in requests.columns and requests.schema["headers"].dataType.typeName() == "map"
+    if has_map:
+        requests = requests.withColumn("headers", F.map_entries("headers"))
+    unique = requests.distinct()
+    if has_map:
+        unique = unique.withColumn("headers", F.map_from_entries("headers"))
+    return unique
 
 
 def parse_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parse each request once: route, path parameter, credentials and session cookie.
+    """Parse each request: route, path parameter, credentials and session cookie.
 
     ``sec`` is the request time floored to whole epoch seconds, the unit the
     game's clock uses.  ``keep`` lists extra input columns to carry along.
@@ -33,7 +39,7 @@ def parse_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFr
     parsed = requests.select(
         "request_id", "ts", "url", "headers", "issued_session_id", *(keep or []),
     ).withColumn("path", path)
-    parsed = parsed.select(
+    return parsed.select(
         "request_id", "ts",
         clock.epoch_seconds("ts").alias("sec"),
         "path",
@@ -45,13 +51,16 @@ def parse_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFr
         "issued_session_id",
         *(keep or []),
     )
-    return parsed
 
 
 def prepared_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Unique, parsed requests: the input of every replay."""
+    """Parsed requests with logged copies removed: the input of every replay.
+
+    Parsing first keeps the shuffle that removes copies narrow: only parsed
+    columns (and any ``keep`` columns) cross it.
+    """
     cols = ["request_id", "ts", "url", "headers", "issued_session_id", *(keep or [])]
-    return parse_requests(unique_requests(requests.select(*cols)), keep)
+    return unique_requests(parse_requests(requests.select(*cols), keep))
 
 
 def late_requests(requests: DataFrame) -> DataFrame:
@@ -65,9 +74,9 @@ def late_requests(requests: DataFrame) -> DataFrame:
     from questlog.operators.prefix import Running, prefix_scan
 
     unique = unique_requests(requests.select("request_id", "ts"))
-    block = F.floor(F.col("request_id") / F.lit(1 << 16))
+    blocks = unique.withColumn("_all", F.lit(0)).withColumn("_block", F.floor(F.col("request_id") / F.lit(1 << 16)))
     scanned = prefix_scan(
-        unique.withColumn("_all", F.lit(0)), "_all", block, ["request_id"],
+        blocks, "_all", "_block", ["request_id"],
         [Running("_max_before", F.col("ts"), "max", inclusive=False)],
     )
     return scanned.select(

@@ -15,7 +15,7 @@ def test_prefix_scan_matches_window(spark):
         key = "hot" if rng.random() < 0.4 else f"k{rng.randrange(20)}"
         rows.append((key, i, rng.randrange(0, 100000), rng.choice([None, rng.randrange(100)])))
     df = spark.createDataFrame(rows, "k string, id int, t int, v int")
-    got = prefix_scan(df, "k", F.floor(F.col("t") / 977), ["t", "id"], [
+    got = prefix_scan(df.withColumn("b", F.floor(F.col("t") / 977)), "k", "b", ["t", "id"], [
         Running("mx", F.col("v"), "max", inclusive=True),
         Running("sm", F.col("v"), "sum", inclusive=False),
         Running("last", F.when(F.col("v").isNotNull(), F.struct("t", "id", "v")), "max", inclusive=False),
