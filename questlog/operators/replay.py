@@ -250,11 +250,12 @@ class Replay:
 
     # ----------------------------------------------------------------- timeline
     @cached_property
-    def timeline(self) -> DataFrame:
-        """Per-player rows that touch the clock, with acceptance, clock and idle time.
+    def segmented(self) -> DataFrame:
+        """Per-player clock rows with their segment; independent of the idle rule.
 
         Columns: username, ts, request_id, sec, kind, action, item, guild_name,
-        session_id, granted_by, prior_row, accepted, clock_sec, idle.
+        session_id, granted_by, prior_row, prev_sec (last refreshing second
+        before the row), seg_start (first second of the row's segment).
         """
         starts = [
             self.new_accounts.select(
@@ -290,13 +291,25 @@ class Replay:
                                | (F.col("sec") - F.col("prev_sec") > F.lit(clock.SESSION_TIMEOUT_SECONDS)))
         scanned = prefix_scan(scanned, "username", "_bucket", order, [
             Running("seg_start", F.when(breaks, F.col("sec")), "max", inclusive=True)])
+        return self._stage(scanned.drop("_bucket"))
 
-        segments = scanned.groupBy("username", "seg_start").agg(
+    @cached_property
+    def segments(self) -> DataFrame:
+        """One row per (player, segment): its start, last refreshing second and first signup/login second."""
+        refreshing = F.col("kind").isin(KIND_START, KIND_REFRESH)
+        return self.segmented.groupBy("username", "seg_start").agg(
             F.max(F.when(refreshing, F.col("sec"))).alias("seg_end"),
             F.min(F.when(F.col("kind") == KIND_START, F.col("sec"))).alias("first_start"))
-        thresholds = self._fold_segments(segments)
 
-        j = scanned.join(thresholds, ["username", "seg_start"], "left")
+    @cached_property
+    def timeline(self) -> DataFrame:
+        """Per-player rows that touch the clock, with acceptance, clock and idle time under the idle rule.
+
+        Columns: username, ts, request_id, sec, kind, action, item, guild_name,
+        session_id, granted_by, prior_row, accepted, clock_sec, idle.
+        """
+        thresholds = self._fold_segments(self.segments)
+        j = self.segmented.join(thresholds, ["username", "seg_start"], "left")
         accepted = (F.col("kind") == KIND_START) | (
             (F.col("kind") == KIND_REFRESH) & F.col("threshold").isNotNull() & (F.col("sec") >= F.col("threshold")))
         clock_sec = F.when(F.col("threshold").isNotNull() & (F.col("prev_sec") >= F.col("threshold")),
@@ -309,6 +322,16 @@ class Replay:
             F.when(F.col("kind") != KIND_START, F.col("sec") - clock_sec).alias("idle"),
         ))
 
+    def with_idle_rule(self, idle_rule: str) -> "Replay":
+        """The same log under another idle rule, sharing every rule-independent stage already built."""
+        other = Replay(self.requests, idle_rule, self.prior, self.bucket_seconds, self.catalog,
+                       stage=self.stage, stage_input=False)
+        for name in ("signups", "new_accounts", "accounts", "grants", "grant_intervals", "sessions",
+                     "logins", "session_requests", "segmented", "segments"):
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
+
     def _fold_segments(self, segments: DataFrame) -> DataFrame:
         """Per segment: the first accepted second (``threshold``) and the clock before it.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from questlog.functions import clock, http
 from questlog.operators import events, requests as req_ops
 from questlog.operators.replay import OK, Replay
-from questlog.session import materialize, prepare, work_folder
+from questlog.session import prepare, work_folder
 from questlog.sources import tables
 
 DEFAULT_AS_OF = "2026-06-29 00:00:00"
@@ -30,7 +30,7 @@ LATE_REQUESTS_SQL = (
 
 def _prepared(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
     prepare(spark)
-    return req_ops.prepared_requests(tables.read_requests(spark, folder), keep)
+    return req_ops.prepared_requests(tables.spread(tables.read_requests(spark, folder)), keep)
 
 
 def _replay(spark: SparkSession, folder: str, rule: str = clock.ELAPSED) -> Replay:
@@ -166,11 +166,11 @@ def session_expiry_day_wrapped(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per (action, outcome) under both idle rules."""
-    prepared = materialize(_prepared(spark, folder))
+    elapsed = _replay(spark, folder, clock.ELAPSED)
+    elapsed.segments
     counts = []
-    for rule in clock.IDLE_RULES:
-        d = Replay(prepared, rule, stage_input=False).decisions
-        counts.append(d.groupBy("action", "outcome").agg(F.count(F.lit(1)).alias(rule)))
+    for r in (elapsed, elapsed.with_idle_rule(clock.DAY_WRAPPED)):
+        counts.append(r.decisions.groupBy("action", "outcome").agg(F.count(F.lit(1)).alias(r.idle_rule)))
     j = counts[0].join(counts[1], ["action", "outcome"], "full")
     return j.select("action", "outcome", *[F.coalesce(F.col(r), F.lit(0)).alias(r) for r in clock.IDLE_RULES])
 
@@ -246,9 +246,9 @@ def report_registered_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_session_status(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every granted session with its owner and activity at ``as_of`` under both idle rules."""
-    prepared = materialize(_prepared(spark, folder))
-    return events.session_status(Replay(prepared, clock.ELAPSED, stage_input=False),
-                                 Replay(prepared, clock.DAY_WRAPPED, stage_input=False), _as_of_seconds(as_of))
+    elapsed = _replay(spark, folder, clock.ELAPSED)
+    elapsed.segments
+    return events.session_status(elapsed, elapsed.with_idle_rule(clock.DAY_WRAPPED), _as_of_seconds(as_of))
 
 
 def running_inventory(spark: SparkSession, folder: str) -> DataFrame:

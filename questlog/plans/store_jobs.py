@@ -73,5 +73,5 @@ def append_inventory(spark: SparkSession, folder: str, item: str = "sword") -> D
 def reconcile_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The export compared with the state replayed from the request log, per username."""
     export = _export(spark, folder)
-    replayed = Replay(req_ops.prepared_requests(tables.read_requests(spark, folder))).users
+    replayed = Replay(req_ops.prepared_requests(tables.spread(tables.read_requests(spark, folder)))).users
     return store.reconcile(export, replayed)

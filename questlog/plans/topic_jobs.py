@@ -34,7 +34,7 @@ SWORD_COUNT_SQL = "SELECT count(*) AS purchases FROM events_buy WHERE item_type
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return tables.read_topic_dump(spark, folder)
+    return tables.spread(tables.read_topic_dump(spark, folder))
 
 
 # ---------------------------------------------------------------- record level

@@ -78,14 +78,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint directory and continue from the written copy.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and continue from the written copy.
 
     Used where one intermediate result feeds several branches of a job (for
     example the parsed request log feeding every rule of the replay): the
     branches prune columns differently, so Spark could not reuse one shuffle for
-    all of them and would recompute it per branch.  A reliable checkpoint also
-    cuts the lineage, so a lost executor does not replay the whole upstream plan.
+    all of them and would recompute it per branch.  Reading the written table
+    back gives each branch column pruning and filter pushdown, and it cuts the
+    lineage, so a lost executor does not replay the whole upstream plan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

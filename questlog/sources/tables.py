@@ -34,3 +34,16 @@ def read_state_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_landed_buys(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LANDED_BUYS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than the cluster has.
+
+    A table stored as a few unsplittable files (one row group each) is read by
+    a few tasks; CPU-heavy parsing after it would then run on a few cores.  At
+    cluster scale scans yield far more splits than cores and this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
