@@ -35,18 +35,17 @@ def parse_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFr
     ``sec`` is the request time floored to whole epoch seconds, the unit the
     game's clock uses.  ``keep`` lists extra input columns to carry along.
     """
-    path = http.url_path("url")
-    parsed = requests.select(
+    routed = requests.select(
         "request_id", "ts", "url", "headers", "issued_session_id", *(keep or []),
-    ).withColumn("path", path)
-    return parsed.select(
+    ).withColumn("path", http.url_path("url")).withColumn("action", http.route("path"))
+    credentials = F.col("action").isin(http.SIGNUP, http.LOGIN)
+    return routed.select(
         "request_id", "ts",
         clock.epoch_seconds("ts").alias("sec"),
-        "path",
-        http.route("path").alias("action"),
+        "path", "action",
         http.path_param("path").alias("param"),
-        F.when(http.route("path").isin(http.SIGNUP, http.LOGIN), http.query_param("username", "url")).alias("q_username"),
-        F.when(http.route("path").isin(http.SIGNUP, http.LOGIN), http.query_param("password", "url")).alias("q_password"),
+        F.when(credentials, http.query_param("username", "url")).alias("q_username"),
+        F.when(credentials, http.query_param("password", "url")).alias("q_password"),
         http.session_cookie("headers").alias("session_id"),
         "issued_session_id",
         *(keep or []),
