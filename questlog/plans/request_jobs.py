@@ -269,6 +269,13 @@ def guild_member_counts(spark: SparkSession, folder: str) -> DataFrame:
     return u.groupBy("guild").agg(F.count(F.lit(1)).alias("members"))
 
 
+def daily_outcome_counts(spark: SparkSession, folder: str, idle_rule: str = clock.ELAPSED) -> DataFrame:
+    """Requests per calendar day, action and outcome of the replayed log: rejection rates over time."""
+    d = _replay(spark, folder, idle_rule).decisions
+    return d.groupBy(F.col("ts").cast("date").alias("day"), "action", "outcome").agg(
+        F.count(F.lit(1)).alias("requests"))
+
+
 def daily_active_players(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: players with an accepted action and the number of accepted actions."""
     a = _replay(spark, folder).accepted_actions

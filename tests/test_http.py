@@ -1,4 +1,15 @@
-"""Request parsing: routes, path and query parameters, session cookies."""
+"""Request parsing: routes, path and query parameters, session cookies.
+
+URLs, credentials and cookies below are made up for the tests.
+"""
+
+import re
+import urllib.parse
+
+import pytest
+
+from conftest import data_dir
+from questlog.operators.requests import prepared_requests
 
 from pyspark.sql import functions as F
 
@@ -71,3 +82,53 @@ def test_catalog_is_case_and_space_sensitive(spark):
     df = spark.createDataFrame([("sword",), ("Sword",), ("potion ",), ("axe",), (None,)], "item string")
     got = [r.v for r in df.select(F.coalesce(http.is_catalog_item("item"), F.lit(False)).alias("v")).collect()]
     assert got == [True, False, False, False, False]
+
+
+AUTHORITY = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)")
+
+
+def python_parse(url, headers):
+    """Direct reading of a request by the server's rules, for a brute-force comparison."""
+    m = AUTHORITY.match(url)
+    path = urllib.parse.unquote(m.group(1)) if m else None
+    routes = {"/": "default", "/status": "status", "/signup": "signup", "/login": "login"}
+    if path in routes:
+        action = routes[path]
+    elif path and re.fullmatch(r"/buy/[^/]+", path):
+        action = "buy"
+    elif path and re.fullmatch(r"/join_guild/[^/]+", path):
+        action = "join_guild"
+    else:
+        action = "not_found"
+    param = path.split("/", 2)[2] if action in ("buy", "join_guild") else None
+    before_fragment = url.split("#", 1)[0]
+    query = before_fragment.split("?", 1)[1] if "?" in before_fragment else ""
+
+    def value(name):
+        for part in query.split("&"):
+            n, _, v = part.partition("=")
+            if n == name:
+                return urllib.parse.unquote(v.replace("+", " "))
+        return None
+
+    creds = (value("username"), value("password")) if action in ("signup", "login") else (None, None)
+    cookie = next((v for k, v in headers.items() if k.lower() == "cookie"), None)
+    session = None
+    if cookie is not None:
+        for pair in cookie.split(";"):
+            n, _, v = pair.strip().partition("=")
+            if n == "session_id":
+                session = v[1:-1] if len(v) >= 2 and v[0] == '"' and v[-1] == '"' else v
+                break
+    return (action, param, *creds, session)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_whole_log_parsing_matches_direct_reading(spark, scale):
+    log = spark.read.parquet(data_dir(scale) + "/game_requests.parquet")
+    raw = {r.request_id: (r.url, r.headers) for r in log.collect()}
+    got = {r.request_id: (r.action, r.param, r.q_username, r.q_password, r.session_id)
+           for r in prepared_requests(log).collect()}
+    assert set(got) == set(raw)
+    for k, (url, headers) in raw.items():
+        assert got[k] == python_parse(url, headers), url

@@ -1,4 +1,7 @@
-"""The distributed replay against the sequential model, on whole tables and on hand-built edge cases."""
+"""The distributed replay against the sequential model, on whole tables and on hand-built edge cases.
+
+The hand-built requests (names, passwords, session ids) are made up for the tests.
+"""
 
 import datetime as dt
 
@@ -127,3 +130,17 @@ def test_incremental_merge_equals_whole_log(spark):
     cols = ["username", "password", "clock_sec", "inventory", "guild"]
     assert sorted(merged.users.select(*cols).collect()) == sorted(whole.users.select(*cols).collect())
     assert sorted(merged.sessions.collect()) == sorted(whole.sessions.collect())
+
+
+def test_daily_outcome_counts_match_model(spark):
+    from collections import Counter
+
+    from questlog.plans import request_jobs
+
+    folder = data_dir("odd")
+    reqs = prepared_requests(spark.read.parquet(folder + "/game_requests.parquet"))
+    rows = {r.request_id: r.asDict() for r in reqs.collect()}
+    expected, _, _ = sequential_model.replay(list(rows.values()))
+    exp = Counter((rows[k]["ts"].date(), e["action"], e["outcome"]) for k, e in expected.items())
+    got = {(r.day, r.action, r.outcome): r.requests for r in request_jobs.daily_outcome_counts(spark, folder).collect()}
+    assert got == dict(exp)
