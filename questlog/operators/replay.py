@@ -282,17 +282,52 @@ class Replay:
             "item", "guild_name", "session_id", "granted_by", F.lit(False).alias("prior_row"))
         rows = start_rows.unionByName(owned_rows)
 
-        refreshing = F.col("kind").isin(KIND_START, KIND_REFRESH)
         rows = rows.withColumn("_bucket", F.floor(F.col("sec") / F.lit(self.bucket_seconds)))
-        order = ["ts", "request_id"]
-        scanned = prefix_scan(rows, "username", "_bucket", order, [
-            Running("prev_sec", F.when(refreshing, F.col("sec")), "max", inclusive=False)])
-        breaks = refreshing & (F.col("prev_sec").isNull()
-                               | (F.col("sec") - F.col("prev_sec") > F.lit(clock.SESSION_TIMEOUT_SECONDS)))
-        scanned = prefix_scan(scanned, "username", "_bucket", order, [
-            Running("seg_start", F.when(breaks, F.col("sec")), "max", inclusive=True)])
+        scanned = self._segment(rows)
         return self._stage(scanned.drop("_bucket"))
 
+    def _segment(self, rows: DataFrame) -> DataFrame:
+        """Add prev_sec and seg_start to per-player rows in one pass over the rows.
+
+        Rows are windowed per ``(player, hour bucket)``.  Inside a bucket, every
+        refreshing row but the first has its previous refreshing second locally,
+        so whether it starts a segment is known locally.  Only the first
+        refreshing row of a bucket depends on earlier buckets; that is settled
+        on one summary row per bucket (a window per player over those small
+        rows), and the summary is joined back on ``(player, bucket)``, the keys
+        the rows are already partitioned by.
+        """
+        timeout = F.lit(clock.SESSION_TIMEOUT_SECONDS)
+        refreshing = F.col("kind").isin(KIND_START, KIND_REFRESH)
+        in_bucket = Window.partitionBy("username", "_bucket").orderBy("ts", "request_id")
+        before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+        upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = rows.withColumn("_lprev", F.max(F.when(refreshing, F.col("sec"))).over(before))
+        local_break = refreshing & F.col("_lprev").isNotNull() & (F.col("sec") - F.col("_lprev") > timeout)
+        local = local.withColumn("_lbreak", F.when(local_break, F.col("sec"))).select(
+            "*",
+            F.max("_lbreak").over(upto).alias("_lbreak_upto"),
+            F.max(F.when(refreshing, F.lit(True))).over(upto).alias("_seen_first"))
+
+        summary = local.groupBy("username", "_bucket").agg(
+            F.min(F.when(refreshing, F.col("sec"))).alias("_first"),
+            F.max(F.when(refreshing, F.col("sec"))).alias("_last"),
+            F.max("_lbreak").alias("_lbreak_max"))
+        earlier = Window.partitionBy("username").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        summary = summary.withColumn("_carry", F.max("_last").over(earlier))
+        first_break = F.when(F.col("_first").isNotNull() & (
+            F.col("_carry").isNull() | (F.col("_first") - F.col("_carry") > timeout)), F.col("_first"))
+        summary = summary.withColumn("_fbreak", first_break).withColumn(
+            "_bbreak", F.greatest("_fbreak", "_lbreak_max"))
+        summary = summary.withColumn("_carry_seg", F.max("_bbreak").over(earlier)).select(
+            "username", "_bucket", "_carry", "_fbreak", "_carry_seg")
+
+        j = local.join(summary, ["username", "_bucket"], "left")
+        return j.withColumn("prev_sec", F.greatest("_lprev", "_carry")).withColumn(
+            "seg_start", F.greatest(F.col("_lbreak_upto"), F.when(F.col("_seen_first"), F.col("_fbreak")),
+                                    F.col("_carry_seg"))
+        ).drop("_lprev", "_lbreak", "_lbreak_upto", "_seen_first", "_carry", "_fbreak", "_carry_seg")
+
     @cached_property
     def segments(self) -> DataFrame:
         """One row per (player, segment): its start, last refreshing second and first signup/login second."""

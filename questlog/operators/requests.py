@@ -52,6 +52,30 @@ def parse_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFr
     )
 
 
+def parsed_columns(requests: DataFrame, raw: list[str]) -> DataFrame:
+    """Remove copies on ``raw`` columns only, then derive what those columns allow.
+
+    For jobs that return one or two parsed fields: the shuffle carries only
+    the raw columns they read, and nothing else is parsed.  From ``url``:
+    path, action, param, q_username, q_password; from ``headers``: session_id;
+    from ``ts``: sec.
+    """
+    unique = unique_requests(requests.select("request_id", *raw))
+    out = unique
+    if "url" in raw:
+        out = out.withColumn("path", http.url_path("url")).withColumn("action", http.route("path"))
+        credentials = F.col("action").isin(http.SIGNUP, http.LOGIN)
+        out = out.select(
+            "*", http.path_param("path").alias("param"),
+            F.when(credentials, http.query_param("username", "url")).alias("q_username"),
+            F.when(credentials, http.query_param("password", "url")).alias("q_password"))
+    if "headers" in raw:
+        out = out.withColumn("session_id", http.session_cookie("headers"))
+    if "ts" in raw:
+        out = out.withColumn("sec", clock.epoch_seconds("ts"))
+    return out
+
+
 def prepared_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parsed requests with logged copies removed: the input of every replay.
 

@@ -33,6 +33,11 @@ def _prepared(spark: SparkSession, folder: str, keep: list[str] | None = None) -
     return req_ops.prepared_requests(tables.spread(tables.read_requests(spark, folder)), keep)
 
 
+def _parsed(spark: SparkSession, folder: str, raw: list[str]) -> DataFrame:
+    prepare(spark)
+    return req_ops.parsed_columns(tables.spread(tables.read_requests(spark, folder)), raw)
+
+
 def _replay(spark: SparkSession, folder: str, rule: str = clock.ELAPSED) -> Replay:
     return Replay(_prepared(spark, folder), rule)
 
@@ -44,37 +49,37 @@ def _as_of_seconds(as_of: str):
 # ------------------------------------------------------------------ parsing
 def classify_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The route each request reaches."""
-    return _prepared(spark, folder).select("request_id", "action")
+    return _parsed(spark, folder, ["url"]).select("request_id", "action")
 
 
 def extract_session_cookie(spark: SparkSession, folder: str) -> DataFrame:
     """The session id carried by each request's Cookie header."""
-    return _prepared(spark, folder).select("request_id", "session_id")
+    return _parsed(spark, folder, ["headers"]).select("request_id", "session_id")
 
 
 def extract_query_params(spark: SparkSession, folder: str) -> DataFrame:
     """Username and password of signup and login requests."""
-    p = _prepared(spark, folder)
+    p = _parsed(spark, folder, ["url"])
     return p.where(F.col("action").isin(http.SIGNUP, http.LOGIN)).select(
         "request_id", "action", F.col("q_username").alias("username"), F.col("q_password").alias("password"))
 
 
 def extract_path_params(spark: SparkSession, folder: str) -> DataFrame:
     """Item or guild name of buy and join_guild requests."""
-    p = _prepared(spark, folder)
+    p = _parsed(spark, folder, ["url"])
     return p.where(F.col("action").isin(http.BUY, http.JOIN_GUILD)).select("request_id", "action", "param")
 
 
 def filter_valid_items(spark: SparkSession, folder: str) -> DataFrame:
     """Buy requests split by whether the item is in the catalog."""
-    p = _prepared(spark, folder).where(F.col("action") == http.BUY)
+    p = _parsed(spark, folder, ["url"]).where(F.col("action") == http.BUY)
     return p.select("request_id", F.col("param").alias("item"),
                     F.coalesce(http.is_catalog_item("param"), F.lit(False)).alias("valid"))
 
 
 def filter_credentials_present(spark: SparkSession, folder: str) -> DataFrame:
     """Whether signup/login requests carry a username, then a password."""
-    p = _prepared(spark, folder).where(F.col("action").isin(http.SIGNUP, http.LOGIN))
+    p = _parsed(spark, folder, ["url"]).where(F.col("action").isin(http.SIGNUP, http.LOGIN))
     check = (F.when(F.col("q_username").isNull(), F.lit("missing_username"))
              .when(F.col("q_password").isNull(), F.lit("missing_password"))
              .otherwise(F.lit("present")))
@@ -83,7 +88,7 @@ def filter_credentials_present(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_session_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each request time as whole-second text."""
-    return _prepared(spark, folder).select("request_id", clock.session_time_text("ts").alias("session_time"))
+    return _parsed(spark, folder, ["ts"]).select("request_id", clock.session_time_text("ts").alias("session_time"))
 
 
 def label_late_requests(spark: SparkSession, folder: str) -> DataFrame:

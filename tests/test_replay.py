@@ -144,3 +144,19 @@ def test_daily_outcome_counts_match_model(spark):
     exp = Counter((rows[k]["ts"].date(), e["action"], e["outcome"]) for k, e in expected.items())
     got = {(r.day, r.action, r.outcome): r.requests for r in request_jobs.daily_outcome_counts(spark, folder).collect()}
     assert got == dict(exp)
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 7200, 40 * 86400])
+def test_bucket_size_does_not_change_decisions(spark, bucket_seconds):
+    reqs = prepared_requests(spark.read.parquet(data_dir("sf0.001") + "/game_requests.parquet"))
+    rows = [r.asDict() for r in reqs.collect()]
+    for rule in ("elapsed", "day_wrapped"):
+        expected, users, _ = sequential_model.replay(rows, rule)
+        r = Replay(reqs, rule, bucket_seconds=bucket_seconds)
+        got = {d.request_id: (d.username, d.outcome) for d in r.decisions.collect()}
+        assert got == {k: (e["username"], e["outcome"]) for k, e in expected.items()}
+        positions = {p.request_id: p.position for p in r.purchase_positions.collect()}
+        inventories = {u.username: u.inventory for u in r.users.collect()}
+        assert inventories == {n: u["inventory"] for n, u in users.items()}
+        assert sorted(positions.values()) == sorted(
+            i + 1 for u in users.values() for i in range(len(u["inventory"])))
