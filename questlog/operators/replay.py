@@ -283,8 +283,7 @@ class Replay:
         rows = start_rows.unionByName(owned_rows)
 
         rows = rows.withColumn("_bucket", F.floor(F.col("sec") / F.lit(self.bucket_seconds)))
-        scanned = self._segment(rows)
-        return self._stage(scanned.drop("_bucket"))
+        return self._segment(rows).drop("_bucket")
 
     def _segment(self, rows: DataFrame) -> DataFrame:
         """Add prev_sec and seg_start to per-player rows in one pass over the rows.
@@ -358,7 +357,14 @@ class Replay:
         ))
 
     def with_idle_rule(self, idle_rule: str) -> "Replay":
-        """The same log under another idle rule, sharing every rule-independent stage already built."""
+        """The same log under another idle rule, sharing every rule-independent stage.
+
+        The segmented timeline is written once here, so both replays read it
+        instead of segmenting the log twice.
+        """
+        if "timeline" not in self.__dict__:
+            self.__dict__["segmented"] = self._stage(self.segmented)
+            self.__dict__.pop("segments", None)
         other = Replay(self.requests, idle_rule, self.prior, self.bucket_seconds, self.catalog,
                        stage=self.stage, stage_input=False)
         for name in ("signups", "new_accounts", "accounts", "grants", "grant_intervals", "sessions",

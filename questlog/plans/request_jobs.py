@@ -172,9 +172,9 @@ def session_expiry_day_wrapped(spark: SparkSession, folder: str) -> DataFrame:
 def request_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per (action, outcome) under both idle rules."""
     elapsed = _replay(spark, folder, clock.ELAPSED)
-    elapsed.segments
+    wrapped = elapsed.with_idle_rule(clock.DAY_WRAPPED)
     counts = []
-    for r in (elapsed, elapsed.with_idle_rule(clock.DAY_WRAPPED)):
+    for r in (elapsed, wrapped):
         counts.append(r.decisions.groupBy("action", "outcome").agg(F.count(F.lit(1)).alias(r.idle_rule)))
     j = counts[0].join(counts[1], ["action", "outcome"], "full")
     return j.select("action", "outcome", *[F.coalesce(F.col(r), F.lit(0)).alias(r) for r in clock.IDLE_RULES])
@@ -252,8 +252,8 @@ def report_registered_users(spark: SparkSession, folder: str) -> DataFrame:
 def report_session_status(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every granted session with its owner and activity at ``as_of`` under both idle rules."""
     elapsed = _replay(spark, folder, clock.ELAPSED)
-    elapsed.segments
-    return events.session_status(elapsed, elapsed.with_idle_rule(clock.DAY_WRAPPED), _as_of_seconds(as_of))
+    wrapped = elapsed.with_idle_rule(clock.DAY_WRAPPED)
+    return events.session_status(elapsed, wrapped, _as_of_seconds(as_of))
 
 
 def running_inventory(spark: SparkSession, folder: str) -> DataFrame:

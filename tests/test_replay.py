@@ -160,3 +160,23 @@ def test_bucket_size_does_not_change_decisions(spark, bucket_seconds):
         assert inventories == {n: u["inventory"] for n, u in users.items()}
         assert sorted(positions.values()) == sorted(
             i + 1 for u in users.values() for i in range(len(u["inventory"])))
+
+
+def test_outcome_counts_under_both_rules_match_model(spark):
+    from collections import Counter
+
+    from questlog.plans import request_jobs
+
+    folder = data_dir("odd")
+    rows = [r.asDict() for r in prepared_requests(spark.read.parquet(folder + "/game_requests.parquet")).collect()]
+    counts = {}
+    for rule in ("elapsed", "day_wrapped"):
+        decided, _, _ = sequential_model.replay(rows, rule)
+        counts[rule] = Counter((d["action"], d["outcome"]) for d in decided.values())
+    got = {(r.action, r.outcome): (r.elapsed, r.day_wrapped)
+           for r in request_jobs.request_outcome_counts(spark, folder).collect()}
+    keys = set(counts["elapsed"]) | set(counts["day_wrapped"])
+    assert got == {k: (counts["elapsed"][k], counts["day_wrapped"][k]) for k in keys}
+    status = {r.session_id: (r.status, r.status_day_wrapped)
+              for r in request_jobs.report_session_status(spark, folder).collect()}
+    assert status and all(v[0] in ("active", "inactive") and v[1] in ("active", "inactive") for v in status.values())
