@@ -177,6 +177,15 @@ def test_outcome_counts_under_both_rules_match_model(spark):
            for r in request_jobs.request_outcome_counts(spark, folder).collect()}
     keys = set(counts["elapsed"]) | set(counts["day_wrapped"])
     assert got == {k: (counts["elapsed"][k], counts["day_wrapped"][k]) for k in keys}
-    status = {r.session_id: (r.status, r.status_day_wrapped)
+    status = {r.session_id: (r.username, r.status, r.status_day_wrapped)
               for r in request_jobs.report_session_status(spark, folder).collect()}
-    assert status and all(v[0] in ("active", "inactive") and v[1] in ("active", "inactive") for v in status.values())
+    as_of = int((dt.datetime(2026, 6, 29) - dt.datetime(1970, 1, 1)).total_seconds())
+    _, users_e, sessions = sequential_model.replay(rows, "elapsed")
+    _, users_w, _ = sequential_model.replay(rows, "day_wrapped")
+
+    def state(idle):
+        return "inactive" if idle > 7200 else "active"
+
+    expected = {sid: (u, state(as_of - users_e[u]["clock"]), state((as_of - users_w[u]["clock"]) % 86400))
+                for sid, u in sessions.items()}
+    assert status == expected
