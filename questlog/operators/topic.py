@@ -195,3 +195,33 @@ def kafka_reader_options(bootstrap_servers: str, topic: str = "events",
     if ending_offsets is not None:
         opts["endingOffsets"] = ending_offsets
     return opts
+
+
+# Every field any family declares, for parsing a payload without knowing its family.
+ALL_EVENT_FIELDS = (
+    ("event_type", "event_type", "string"), ("username", "username", "string"),
+    ("item_type", "item_type", "string"), ("inventory", "inventory", "array<string>"),
+    ("item_quality", "item_quality", "string"), ("guild_name", "guild_name", "string"),
+    ("user_info", "user_info", "struct<password:string,session_datetime:string,inventory:array<string>,guild:string>"),
+    ("return_code", "return_code", "string"),
+) + _HEADERS + (("cookie", "Cookie", "string"),)
+
+
+def parse_events(records: DataFrame) -> DataFrame:
+    """Every well-formed record with its payload parsed into one declared struct.
+
+    Nested ``user_info`` and the ``inventory`` array keep their shape; keys the
+    struct does not declare are left out, declared keys that are missing are NULL.
+    """
+    c = classify(records).where(~F.col("ev.malformed"))
+    event = F.struct(*[F.try_variant_get(F.col("ev.doc"), _json_path(key), typ).alias(col)
+                       for col, key, typ in ALL_EVENT_FIELDS])
+    return c.select("topic", "partition", "offset", event.alias("event"))
+
+
+def union_families(tables: list[DataFrame]) -> DataFrame:
+    """One log from several typed family tables, duplicates kept, missing columns NULL."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out

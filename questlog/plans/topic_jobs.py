@@ -153,6 +153,99 @@ def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     return progress_table(spark, q)
 
 
+def _landed_family(spark: SparkSession, folder: str, family: topic.EventFamily, **job) -> DataFrame:
+    prepare(spark)
+    out = work_folder(spark, f"events-{family.name}")
+    ckpt = work_folder(spark, f"events-{family.name}-checkpoint")
+    src = extract_jobs.record_file_source(spark, folder, file_filter=f"{tables.EVENT_RECORDS}.parquet")
+    q = extract_jobs.start_family_job(src, family, out, ckpt, **job)
+    if job.get("available_now", True):
+        q.awaitTermination()
+    else:
+        q.processAllAvailable()
+        q.stop()
+    return spark.read.schema(family.ddl).parquet(out)
+
+
+def pipeline_buy_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The buy stream job run until caught up; its landed table (11 columns)."""
+    return _landed_family(spark, folder, topic.BUY, available_now=True)
+
+
+def pipeline_guild_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The guild stream job run until caught up; its landed table (9 columns)."""
+    return _landed_family(spark, folder, topic.GUILD, available_now=True)
+
+
+def pipeline_user_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The signup/login stream job run until caught up; its landed table (8 columns)."""
+    return _landed_family(spark, folder, topic.USER, available_now=True)
+
+
+def stream_trigger(spark: SparkSession, folder: str, processing_time: str = "1 second") -> DataFrame:
+    """The buy stream job on a processing-time trigger, stopped once it has processed all input."""
+    return _landed_family(spark, folder, topic.BUY, available_now=False, processing_time=processing_time)
+
+
+def source_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic read as a stream and passed through unchanged to Parquet: the records as received."""
+    prepare(spark)
+    out = work_folder(spark, "topic-copy")
+    ckpt = work_folder(spark, "topic-copy-checkpoint")
+    src = extract_jobs.record_file_source(spark, folder, file_filter=f"{tables.EVENT_RECORDS}.parquet")
+    q = (src.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(topic.RECORD_SCHEMA).parquet(out)
+
+
+def sink_parquet_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each micro-batch of envelopes (payload text, record time) appended to a Parquet folder."""
+    prepare(spark)
+    out = work_folder(spark, "envelopes")
+    ckpt = work_folder(spark, "envelopes-checkpoint")
+    src = extract_jobs.record_file_source(spark, folder, file_filter=f"{tables.EVENT_RECORDS}.parquet")
+    q = (topic.envelope(src).writeStream.format("parquet").outputMode("append").option("path", out)
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema("raw_event string, timestamp string").parquet(out)
+
+
+def stream_checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Land buys from the first half of the topic, restart on the same checkpoint with all of it.
+
+    The records are split by offset into two files written by Spark; the second
+    run reads only the new file, so the landed table has each buy record once.
+    """
+    prepare(spark)
+    records = tables.read_topic_dump(spark, folder)
+    staged = work_folder(spark, "topic-halves")
+    middle = records.agg(F.percentile_approx("offset", 0.5).alias("m")).first()["m"]
+    records.where(F.col("offset") <= middle).write.parquet(f"{staged}/part=1")
+    out = work_folder(spark, "events-buy")
+    ckpt = work_folder(spark, "events-buy-checkpoint")
+    extract_jobs.land_until_caught_up(extract_jobs.record_file_source(spark, staged), topic.BUY, out, ckpt)
+    records.where(F.col("offset") > middle).write.parquet(f"{staged}/part=2")
+    extract_jobs.land_until_caught_up(extract_jobs.record_file_source(spark, staged), topic.BUY, out, ckpt)
+    return spark.read.schema(topic.BUY.ddl).parquet(out)
+
+
+def project_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """The buy family parsed and flattened in batch: the same columns the stream job lands."""
+    return topic.extract_family(_records(spark, folder), topic.BUY)
+
+
+def parse_event_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every well-formed record with its payload parsed into one declared nested struct."""
+    return topic.parse_events(_records(spark, folder))
+
+
+def union_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The buy, guild and user family tables merged into one log, duplicates kept."""
+    r = _records(spark, folder)
+    return topic.union_families([topic.extract_family(r, f) for f in (topic.BUY, topic.GUILD, topic.USER)])
+
+
 # ---------------------------------------------------------------- landed buys
 def _landed_location(folder: str) -> str:
     return tables.table_path(folder, tables.LANDED_BUYS)
