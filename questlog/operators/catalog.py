@@ -68,9 +68,12 @@ def show_tables(spark: SparkSession, database: str = "default") -> DataFrame:
 
 def describe(spark: SparkSession, table: str = BUY_TABLE) -> DataFrame:
     """One row per column: position from 1, lower-cased name and type text."""
-    rows = [(i + 1, f.name.lower(), f.dataType.simpleString().replace(" ", "").lower())
-            for i, f in enumerate(spark.table(table).schema.fields)]
-    return spark.createDataFrame(rows, "position int, col_name string, data_type string")
+    fields = spark.table(table).schema.fields
+    entries = F.array(*[F.struct(F.lit(f.name.lower()).alias("col_name"),
+                                 F.lit(f.dataType.simpleString().replace(" ", "").lower()).alias("data_type"))
+                        for f in fields])
+    return spark.range(1).select(F.posexplode(entries).alias("pos", "col")).select(
+        (F.col("pos") + 1).cast("int").alias("position"), "col.col_name", "col.data_type")
 
 
 def published_view(df: DataFrame) -> DataFrame:

@@ -56,13 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory of the cluster.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint dir).  Only when neither is set, as in a local test run, a
-    private folder is created and registered as the checkpoint directory.
+    checkpoint dir).  Only when neither is set on a local master, as in a test
+    run, a private folder is created and registered; on a cluster a
+    machine-local folder would not survive executor loss, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder: jobs stage tables there")
         root = tempfile.mkdtemp(prefix="questlog-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
