@@ -39,12 +39,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def percent_decode(text: Column, plus_is_space: bool) -> Column:
+    """Percent-decode as UTF-8, keeping a '%' that does not start a valid escape as it is.
+
+    Invalid UTF-8 produced by escapes becomes U+FFFD.  ``plus_is_space``
+    applies the query-string rule that '+' is a space.
+    """
+    t = text if plus_is_space else F.replace(text, F.lit("+"), F.lit("%2B"))
+    lone_percent = F.regexp_replace(t, r"%(?![0-9A-Fa-f]{2})", "%25")
+    return F.try_url_decode(lone_percent)
+
+
 def url_path(url="url") -> Column:
-    """Decoded path of a URL; NULL when the URL has no scheme/host or a bad escape."""
+    """Decoded path of a URL; NULL when the URL has no scheme and host."""
     u = _col(url)
     raw = F.regexp_extract(u, _URL_PATH, 1)
     has_authority = u.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://")
-    return F.when(has_authority, F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))))
+    return F.when(has_authority, percent_decode(raw, plus_is_space=False))
 
 
 def route(path="path") -> Column:
@@ -71,8 +82,7 @@ def path_param(path="path") -> Column:
 
 
 def _decode_query_value(v: Column) -> Column:
-    # '+' is a space in a query; a malformed escape keeps the text as sent.
-    return F.coalesce(F.try_url_decode(v), F.replace(v, F.lit("+"), F.lit(" ")))
+    return percent_decode(v, plus_is_space=True)
 
 
 def query_param(name: str, url="url") -> Column:

@@ -39,7 +39,11 @@ def test_routes_are_exact(spark):
 
 def test_path_params_decode_but_keep_plus(spark):
     base = "http://game.example.com"
-    got = parse(spark, [base + "/buy/sw%6Frd", base + "/buy/potion%20", base + "/join_guild/Night+Watch"])
+    got = parse(spark, [base + "/buy/sw%6Frd", base + "/buy/potion%20", base + "/join_guild/Night+Watch",
+                        base + "/buy/100%25", base + "/buy/50%off%20x", base + "/buy/%E2%9C%93"])
+    assert got[base + "/buy/100%25"].param == "100%"
+    assert got[base + "/buy/50%off%20x"].param == "50%off x"
+    assert got[base + "/buy/%E2%9C%93"].param == "\u2713"
     assert got[base + "/buy/sw%6Frd"].param == "sword"
     assert got[base + "/buy/potion%20"].param == "potion "
     assert got[base + "/join_guild/Night+Watch"].param == "Night+Watch"
@@ -56,6 +60,7 @@ def test_query_params(spark):
         "?username=first&username=second&password=": ("first", ""),
         "": (None, None),
         "?username=%C3%A9l%C3%A8ve&password=p#frag": ("élève", "p"),
+        "?username=a%zz+b&password=%": ("a%zz b", "%"),
     }
     got = parse(spark, [base + q for q in cases])
     for q, (u, p) in cases.items():
