@@ -254,8 +254,9 @@ class Replay:
         """Per-player clock rows with their segment; independent of the idle rule.
 
         Columns: username, ts, request_id, sec, kind, action, item, guild_name,
-        session_id, granted_by, prior_row, prev_sec (last refreshing second
-        before the row), seg_start (first second of the row's segment).
+        session_id, granted_by, prior_row, _bucket (hour bucket of sec),
+        prev_sec (last refreshing second before the row), seg_start (first
+        second of the row's segment).
         """
         starts = [
             self.new_accounts.select(
@@ -283,7 +284,7 @@ class Replay:
         rows = start_rows.unionByName(owned_rows)
 
         rows = rows.withColumn("_bucket", F.floor(F.col("sec") / F.lit(self.bucket_seconds)))
-        return self._segment(rows).drop("_bucket")
+        return self._segment(rows)
 
     def _segment(self, rows: DataFrame) -> DataFrame:
         """Add prev_sec and seg_start to per-player rows in one pass over the rows.
@@ -333,7 +334,8 @@ class Replay:
         refreshing = F.col("kind").isin(KIND_START, KIND_REFRESH)
         return self.segmented.groupBy("username", "seg_start").agg(
             F.max(F.when(refreshing, F.col("sec"))).alias("seg_end"),
-            F.min(F.when(F.col("kind") == KIND_START, F.col("sec"))).alias("first_start"))
+            F.min(F.when(F.col("kind") == KIND_START, F.col("sec"))).alias("first_start"),
+            F.max("sec").alias("seg_last"))
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -342,8 +344,20 @@ class Replay:
         Columns: username, ts, request_id, sec, kind, action, item, guild_name,
         session_id, granted_by, prior_row, accepted, clock_sec, idle.
         """
-        thresholds = self._fold_segments(self.segments)
-        j = self.segmented.join(thresholds, ["username", "seg_start"], "left")
+        # Attach each segment's threshold to the hour buckets it covers, so the
+        # rows join on (player, bucket), the keys they are already partitioned
+        # by.  A bucket holds at most two segments (segments start more than
+        # 7200 s apart); the segment itself is matched by a join condition
+        # written as a difference so it is not taken as a join key.
+        bucket = F.lit(self.bucket_seconds)
+        thresholds = self._fold_segments(self.segments).select(
+            F.col("username").alias("_t_user"), F.col("seg_start").alias("_t_seg"), "threshold", "c_before",
+            F.explode(F.sequence(F.floor(F.col("seg_start") / bucket), F.floor(F.col("seg_last") / bucket)))
+            .alias("_t_bucket"))
+        rows = self.segmented
+        cond = ((rows["username"] == thresholds["_t_user"]) & (rows["_bucket"] == thresholds["_t_bucket"])
+                & ((rows["seg_start"] - thresholds["_t_seg"]) == F.lit(0)))
+        j = rows.join(thresholds, cond, "left")
         accepted = (F.col("kind") == KIND_START) | (
             (F.col("kind") == KIND_REFRESH) & F.col("threshold").isNotNull() & (F.col("sec") >= F.col("threshold")))
         clock_sec = F.when(F.col("threshold").isNotNull() & (F.col("prev_sec") >= F.col("threshold")),
@@ -381,7 +395,7 @@ class Replay:
         about 86400 / 7200 + 1 segments per day of activity plus one per login,
         so the array stays small however many requests the player sends.
         """
-        out_type = "array<struct<seg_start:bigint,threshold:bigint,c_before:bigint>>"
+        out_type = "array<struct<seg_start:bigint,threshold:bigint,c_before:bigint,seg_last:bigint>>"
         timeout = F.lit(clock.SESSION_TIMEOUT_SECONDS)
         day = F.lit(clock.SECONDS_PER_DAY)
         wrapped = self.idle_rule == clock.DAY_WRAPPED
@@ -400,12 +414,13 @@ class Replay:
             threshold = F.least(x["first_start"], by_clock)
             new_c = F.when(threshold.isNotNull(), end).otherwise(c)
             out = F.concat(acc["out"], F.array(F.struct(
-                start.alias("seg_start"), threshold.alias("threshold"), c.alias("c_before"))))
+                start.alias("seg_start"), threshold.alias("threshold"), c.alias("c_before"),
+                x["seg_last"].alias("seg_last"))))
             return F.struct(new_c.alias("c"), out.alias("out"))
 
         init = F.struct(F.lit(None).cast("bigint").alias("c"), F.array().cast(out_type).alias("out"))
         per_user = segments.groupBy("username").agg(
-            F.sort_array(F.collect_list(F.struct("seg_start", "seg_end", "first_start"))).alias("segs"))
+            F.sort_array(F.collect_list(F.struct("seg_start", "seg_end", "first_start", "seg_last"))).alias("segs"))
         folded = per_user.select("username", F.aggregate("segs", init, step)["out"].alias("out"))
         return folded.select("username", F.inline("out"))
 
