@@ -97,14 +97,27 @@ def _process_batch(store: RequestStateStore, idle_rule: str):
 
 def start_request_stream(requests_stream: DataFrame, base: str, checkpoint: str,
                          idle_rule: str = clock.ELAPSED, available_now: bool = True,
-                         processing_time: str = "10 seconds") -> StreamingQuery:
-    """Start deciding streamed requests into the tables under ``base``."""
+                         processing_time: str = "10 seconds",
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Start deciding streamed requests into the tables under ``base``.
+
+    The seen-id state of the dedup step is split into ``state_partitions``
+    (default: twice the cluster's cores).  Spark fixes that number in the
+    checkpoint at the first start, so it is applied only while starting.
+    """
+    spark = requests_stream.sparkSession
     unique = requests_stream.dropDuplicates(["request_id"])
     store = RequestStateStore(base)
     writer = unique.writeStream.foreachBatch(_process_batch(store, idle_rule)).option(
         "checkpointLocation", checkpoint).queryName("decide_requests")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    partitions = state_partitions or 2 * spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_decisions(spark: SparkSession, base: str) -> DataFrame:
