@@ -281,6 +281,22 @@ def daily_outcome_counts(spark: SparkSession, folder: str, idle_rule: str = cloc
         F.count(F.lit(1)).alias("requests"))
 
 
+def hot_player_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and accepted actions per player, with each player's share of all requests.
+
+    A player is the user a request concerns (the query's username for signup
+    and login, the session owner for buys and joins).  The total is one
+    aggregate read back as a number, so the share needs no join.  Large shares
+    show which players' histories the time-bucketed scans have to split.
+    """
+    d = _replay(spark, folder).decisions
+    total = d.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    per = d.where(F.col("username").isNotNull()).groupBy("username").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.when(F.col("outcome") == OK, 1).otherwise(0)).alias("accepted"))
+    return per.withColumn("share", F.col("requests") / F.lit(max(total, 1)))
+
+
 def daily_active_players(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: players with an accepted action and the number of accepted actions."""
     a = _replay(spark, folder).accepted_actions

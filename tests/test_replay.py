@@ -189,3 +189,17 @@ def test_outcome_counts_under_both_rules_match_model(spark):
     expected = {sid: (u, state(as_of - users_e[u]["clock"]), state((as_of - users_w[u]["clock"]) % 86400))
                 for sid, u in sessions.items()}
     assert status == expected
+
+
+def test_hot_player_share_matches_model(spark):
+    from collections import Counter
+
+    from questlog.plans import request_jobs
+
+    folder = data_dir("odd")
+    rows = [r.asDict() for r in prepared_requests(spark.read.parquet(folder + "/game_requests.parquet")).collect()]
+    decided, _, _ = sequential_model.replay(rows)
+    requests = Counter(d["username"] for d in decided.values() if d["username"] is not None)
+    accepted = Counter(d["username"] for d in decided.values() if d["username"] is not None and d["outcome"] == "ok")
+    got = {r.username: (r.requests, r.accepted, r.share) for r in request_jobs.hot_player_share(spark, folder).collect()}
+    assert got == {u: (n, accepted[u], n / len(decided)) for u, n in requests.items()}
