@@ -14,9 +14,11 @@ two such documents have in common (PartEnum):
 * Only that many are kept, those of the fullest parts first: an order that
   depends on the content alone, so both documents keep the common one.
 
-Equal sets are one node throughout.  The nodes that share a signature are compared
-on their whole sets, in blocks of bounded size, and a block returns only as many
-links as connect its similar nodes, so large groups never expand into pairs.
+Equal sets are one node throughout.  Nodes that share a signature are compared in
+blocks of bounded size by parity sketches, which tell a least number of differing
+shingles.  Pairs that pass are compared on the whole sets: first only as many as
+connect the nodes of a group, then what passes between components, so large
+groups of copies never expand into all their pairs.
 """
 
 from __future__ import annotations
@@ -128,13 +130,25 @@ def _band_signatures(values: np.ndarray, first: np.ndarray, sets: np.ndarray,
             np.append(packed[keep] & HASH_MASK, extra >> np.uint64(64 - HASH_BITS)))
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Bits that tell which remainders of the hashes occur an odd number of times.
+
+    There are four to eight bits for a shingle.  Every shingle that two sets do not
+    share flips one bit, so two sketches differ in no more bits than the sets in shingles.
+    """
+    width = 64 << max(0, int(len(shingles) - 1).bit_length() - 4)
+    return np.packbits(np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).tobytes()
+
+
 def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and fingerprint of each document's shingle set."""
+    """Size, fingerprint and parity sketch of each document's shingle set."""
     for chunk in text_chunks(batches):
         values, first = shingle_sets(chunk.column("text"))
+        sketches = [parity_sketch(values[a:b]) for a, b in zip(first[:-1], first[1:])]
         yield pa.record_batch(
             [chunk.column("doc_id"), pa.array(np.diff(first)), pa.array(set_sums(values, first, 1)),
-             pa.array(set_sums(values, first, 2))], ["doc_id", "n_shingles", "print_a", "print_b"])
+             pa.array(set_sums(values, first, 2)), pa.array(sketches, pa.binary())],
+            ["doc_id", "n_shingles", "print_a", "print_b", "sketch"])
 
 
 def pack_signatures(buckets: int):
@@ -202,38 +216,66 @@ def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([chunk.column("doc_id"), packed], ["doc_id", "shingles"])
 
 
-def link_similar(table: pa.Table) -> pa.Table:
-    """Links that connect all similar sets of one group; at most one fewer than its sets.
+def close_pairs(sizes: np.ndarray, sketches: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, the later sets whose sketches allow them to be similar; sizes ascend."""
+    widths = np.array([len(s) for s in sketches])
+    for width in np.unique(widths):
+        # a sketch of twice the width is folded to this one
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, width // 8))
+                         for i in rows])
+        for at in range(np.count_nonzero(widths == width)):
+            last = int(np.searchsorted(sizes[rows], sizes[rows[at]] * 5 // 4, side="right"))
+            differ = np.bitwise_count(bits[at + 1:last] ^ bits[at]).sum(1, dtype=np.int64)
+            near = differ * 9 <= sizes[rows[at]] + sizes[rows[at + 1:last]]
+            yield rows[at], rows[at + 1:last][near]
+
+
+def propose_links(table: pa.Table) -> pa.Table:
+    """Pairs of one group to compare on the whole sets.
 
-    A bit per hash value tells an odd number of shingles; two sets differ in at
-    least as many shingles as bits.  Pairs that pass this bound, and are not
-    connected already, are compared on the whole sets.
+    Without components, as few as connect all nodes that may be similar; with
+    them, every pair that may be similar and lies in two components.
     """
-    docs = table["doc_id"].to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    docs, sets = docs[order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    width = max(64, 1 << int(np.ceil(np.log2(max(1, np.median(sizes))))))
-    odd = np.zeros((len(sets), width), np.uint8)
-    for row, shingles in zip(odd, sets):
-        row[:] = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
-    odd = np.packbits(odd, axis=1).view(np.uint64)
-    part, links = np.arange(len(sets)), []
-    for i in range(len(sets) - 1):
-        last = int(np.searchsorted(sizes, sizes[i] * 5 // 4, side="right"))
-        if last <= i + 1:
-            continue
-        gap = np.bitwise_count(odd[i + 1:last] ^ odd[i]).sum(1, dtype=np.int64)
-        for j in i + 1 + np.flatnonzero((gap * 9 <= sizes[i] + sizes[i + 1:last]) & (part[i + 1:last] != part[i])):
-            if part[j] == part[i]:
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= SIMILAR_PERCENT * (sizes[i] + sizes[j] - common):
-                links.append((docs[i], docs[j]))
-                part[part == part[j]] = part[i]
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
+    table = table.sort_by("n_shingles")
+    docs, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
+    known = "component" in table.column_names
+    part = table["component"].to_numpy().copy() if known else np.arange(len(docs))
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i, near in close_pairs(sizes, table["sketch"].to_pylist()):
+        near = near[part[near] != part[i]]
+        if not known and len(near):
+            near = near[np.unique(part[near], return_index=True)[1]]
+            part[np.isin(part, part[near])] = part[i]
+        left.append(np.full(len(near), docs[i]))
+        right.append(docs[near])
+    left, right = np.concatenate(left), np.concatenate(right)
+    return pa.table([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+
+
+def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose whole sets are similar enough."""
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            keep.append(100 * common >= SIMILAR_PERCENT * (len(x) + len(y) - common))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """The proposed pairs that hold on the whole shingle sets of their documents."""
+    pairs = scratch.stage(pairs.where("a != b").distinct(), f"{name}-pairs")
+    wanted = scratch.stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{name}-wanted")
+    sets = scratch.stage(texts.join(wanted, "doc_id").mapInArrow(pack_sets, "doc_id long, shingles binary")
+                         .distinct(), f"{name}-sets")
+    both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+            .select("a", "b", "set_a", "set_b"))
+    links = scratch.stage(both.mapInArrow(keep_similar, "a long, b long"), f"{name}-links")
+    for done in ("pairs", "wanted", "sets"):
+        scratch.drop(f"{name}-{done}")
+    return links
 
 
 def jaccard_components(documents: DataFrame) -> DataFrame:
@@ -243,36 +285,37 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     row of ``documents``: ``doc_id``, ``n_shingles`` (distinct shingles) and
     ``component_id``, the smallest ``doc_id`` that can be reached over similar
     documents.  Null texts and texts without a word have no shingle and are alone.
-    Rows with a null ``doc_id`` keep their size and get a null component.
+    Rows that repeat a ``doc_id`` with another text count as one document with the
+    links of both.  Rows with a null ``doc_id`` keep their size and get a null component.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "jaccard-join")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sizes = scratch.stage(texts.mapInArrow(
-        describe_sets, "doc_id long, n_shingles long, print_a long, print_b long"), "sizes")
+        describe_sets, "doc_id long, n_shingles long, print_a long, print_b long, sketch binary"), "sizes")
     same_set = ["print_a", "print_b", "n_shingles"]
     classes = scratch.stage(sizes.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
-                            .agg(F.min("doc_id").alias("first_id")), "classes")
+                            .agg(F.min("doc_id").alias("doc_id")), "classes")
 
     packed = texts.where("doc_id is not null").mapInArrow(
         pack_signatures(bucket_count(spark)), "bucket int, code binary, node binary")
-    groups = packed.groupBy("bucket").applyInArrow(
-        shared_groups, "name long, block int, other int, nodes array<long>")
-    members = (groups.select("name", "block", "other", F.explode("nodes").alias("print_a")).distinct()
-               .join(classes, "print_a").select("name", "block", "other", F.col("first_id").alias("doc_id")))
-    members = scratch.stage(members, "members")
-
-    wanted = members.select("doc_id").distinct()
-    sets = texts.join(wanted, "doc_id").mapInArrow(pack_sets, "doc_id long, shingles binary")
-    sets = scratch.stage(sets.dropDuplicates(["doc_id"]), "sets")
-    links = members.join(sets, "doc_id").groupBy("name", "block", "other").applyInArrow(
-        link_similar, "a long, b long")
-    parts = connected_components(links, scratch)
-    scratch.drop("members")
-    scratch.drop("sets")
-
-    roots = classes.join(parts.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        *same_set, F.coalesce("component", "first_id").alias("root"))
+    group = ["name", "block", "other"]
+    groups = packed.groupBy("bucket").applyInArrow(shared_groups, "name long, block int, other int, nodes array<long>")
+    members = scratch.stage(groups.select(*group, F.explode("nodes").alias("print_a")).distinct()
+                            .join(classes, "print_a").select(*group, "doc_id", *same_set), "members")
+    sketches = sizes.join(members.select("doc_id", *same_set).distinct(), ["doc_id", *same_set], "left_semi")
+    sketches = scratch.stage(sketches.dropDuplicates(["doc_id", *same_set]), "sketches")
+    members = members.join(sketches, ["doc_id", *same_set]).select(*group, "doc_id", "n_shingles", "sketch")
+
+    links = similar_pairs(members.groupBy(*group).applyInArrow(propose_links, "a long, b long"), texts, scratch, "first")
+    parts = connected_components(links, scratch, "first")
+    members = members.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    more = similar_pairs(members.groupBy(*group).applyInArrow(propose_links, "a long, b long"), texts, scratch, "more")
+    parts = connected_components(links.union(more), scratch, "all")
+
+    roots = classes.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        *same_set, F.coalesce("component", "doc_id").alias("root"))
     return sizes.join(roots, same_set, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))
 
