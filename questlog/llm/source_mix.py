@@ -121,3 +121,19 @@ def mix_sources(documents: DataFrame, budget: float = BUDGET, seed: int = SEED)
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The mix over the whole ``documents`` table."""
     return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def take_documents(documents: DataFrame, budget: float = BUDGET, seed: int = SEED) -> DataFrame:
+    """The mix as rows: each document as often as its taken words cover it.
+
+    Returns the columns of ``documents``; rows appear up to twice or not at all.  A part
+    of a document counts as a whole one with that chance, by a seeded hash of its id,
+    so every source stays near its target.  Documents without words are left out.
+    """
+    mixed = Scratch(documents.sparkSession, "mix-repeats").stage(
+        mix_sources(documents, budget, seed).where("taken > 0").groupBy("doc_id").agg(
+            F.max(F.col("taken") / F.col("size")).alias("part")), "parts")
+    chance = F.pmod(F.xxhash64(F.lit(seed), F.lit("repeat"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    repeats = mixed.select("doc_id", F.floor(F.col("part") + chance).cast("int").alias("mix_repeats")).where("mix_repeats > 0")
+    return documents.join(repeats, "doc_id").withColumn(
+        "mix_repeat", F.explode(F.sequence(F.lit(1), "mix_repeats"))).select(*documents.columns)
