@@ -87,7 +87,9 @@ class Entries:
             code, doc, at = code[order], doc[order], at[order]
             for settled, keep in enumerate(self.decide(code, doc)):
                 spread = doc.view(np.uint64) if settled else code
-                batch = pack(spread[keep], self.buckets, code=code[keep], doc=doc[keep], at=at[keep])
+                # the hash of a settled window is of no more use; zeros cost no space
+                hashes = np.zeros_like(code) if settled and self.decide is windows_held_earlier else code
+                batch = pack(spread[keep], self.buckets, code=hashes[keep], doc=doc[keep], at=at[keep])
                 yield batch.append_column("settled", pa.array(np.full(batch.num_rows, bool(settled))))
 
 
@@ -108,8 +110,11 @@ def windows_held_earlier(code: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray,
     return ~other, other
 
 
-def decide_open(found) -> object:
-    """Bucket task: settle the open entries against those of all tasks; (document, codes or positions)."""
+def decide_open(found, buckets: int):
+    """Bucket task: settle the open entries against those of all tasks.
+
+    Returns all settled ones, packed by document: the anchor hashes or the positions.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         parts = []
@@ -122,19 +127,35 @@ def decide_open(found) -> object:
                 code, doc, at = code[order], doc[order], at[order]
                 keep = found(code, doc)[1]
                 code, doc, at = code[keep], doc[keep], at[keep]
-            parts.append((code, doc, at))
-        code, doc, at = (np.concatenate(c) for c in zip(*parts))
+            parts.append((doc, code if found is anchors_held_twice else at))
+        doc, value = (np.concatenate(c) for c in zip(*parts))
+        return pa.Table.from_batches([pack(doc.view(np.uint64), buckets, doc=doc, value=value)])
+
+    return run
+
+
+def list_by_document(kind):
+    """Bucket task: one row per document with all of its values."""
+
+    def run(table: pa.Table) -> pa.Table:
+        doc, value = unpack(table["doc"], np.int64), unpack(table["value"], kind)
         order = np.argsort(doc, kind="stable")
-        values = code[order] if found is anchors_held_twice else at[order]
-        begin = np.flatnonzero(first_of_run(doc[order])) if len(doc) else np.zeros(0, np.int64)
-        offsets = np.append(begin, len(doc)) * values.itemsize
-        packed = pa.Array.from_buffers(pa.binary(), len(begin), [
-            None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)])
-        return pa.table([pa.array(doc[order][begin]), packed], ["doc_id", "found"])
+        doc, value = doc[order], value[order]
+        begin = np.flatnonzero(first_of_run(doc)) if len(doc) else np.zeros(0, np.int64)
+        offsets = (np.append(begin, len(doc)) * value.itemsize).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(value)])
+        return pa.table([pa.array(doc[begin]), packed], ["doc_id", "found"])
 
     return run
 
 
+def settle(entries: DataFrame, found, kind, buckets: int) -> DataFrame:
+    """Compare the entries of all tasks: ``doc_id`` and its packed anchors or positions."""
+    by_document = entries.groupBy("bucket").applyInArrow(
+        decide_open(found, buckets), "bucket int, doc binary, value binary")
+    return by_document.groupBy("bucket").applyInArrow(list_by_document(kind), "doc_id long, found binary")
+
+
 def pack_anchors(buckets: int):
     """Task that packs the distinct anchors of its documents."""
 
@@ -161,7 +182,7 @@ def pack_windows(buckets: int):
             hashes = hash_words(words)
             starts, anchor = window_anchors(words, hashes)
             row = np.searchsorted(words.first, starts, side="right") - 1
-            seeds = [np.frombuffer(b"".join(s), np.uint64) for s in chunk.column("seeds").to_pylist()]
+            seeds = [np.frombuffer(s, np.uint64) for s in chunk.column("seeds").to_pylist()]
             owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
             near = np.isin(anchor + row.astype(np.uint64) * MIX_A, np.concatenate(seeds) + owner.astype(np.uint64) * MIX_A)
             starts, row = starts[near], row[near]
@@ -179,7 +200,7 @@ def cut_repeats(single_spaces: bool):
         for chunk in text_chunks(batches):
             column = chunk.column("text")
             words = split_words(column)
-            repeats = [np.frombuffer(b"".join(s or ()), np.int32) for s in chunk.column("repeats").to_pylist()]
+            repeats = [np.frombuffer(s or b"", np.int32) for s in chunk.column("repeats").to_pylist()]
             row = np.repeat(np.arange(len(repeats)), [len(r) for r in repeats])
             at = words.first[row] + np.concatenate(repeats)
             at = at[at + WINDOW_WORDS <= words.first[row + 1]]
@@ -243,11 +264,9 @@ def remove_repeats(documents: DataFrame, single_spaces: bool = False) -> DataFra
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     anchors = texts.mapInArrow(pack_anchors(buckets), ENTRY_COLUMNS)
-    seeds = anchors.groupBy("bucket").applyInArrow(decide_open(anchors_held_twice), "doc_id long, found binary")
-    seeds = scratch.stage(seeds.groupBy("doc_id").agg(F.collect_list("found").alias("seeds")), "seeds")
+    seeds = scratch.stage(settle(anchors, anchors_held_twice, np.uint64, buckets).toDF("doc_id", "seeds"), "seeds")
     windows = texts.join(seeds, "doc_id").mapInArrow(pack_windows(buckets), ENTRY_COLUMNS)
-    repeats = windows.groupBy("bucket").applyInArrow(decide_open(windows_held_earlier), "doc_id long, found binary")
-    repeats = scratch.stage(repeats.groupBy("doc_id").agg(F.collect_list("found").alias("repeats")), "repeats")
+    repeats = scratch.stage(settle(windows, windows_held_earlier, np.int32, buckets).toDF("doc_id", "repeats"), "repeats")
     scratch.drop("seeds")
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
