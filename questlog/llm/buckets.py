@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from questlog.llm.words import mix
 
-BUCKETS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 2
 
 
 def bucket_count(spark: SparkSession) -> int:

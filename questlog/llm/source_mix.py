@@ -135,5 +135,6 @@ def take_documents(documents: DataFrame, budget: float = BUDGET, seed: int = SEE
             F.max(F.col("taken") / F.col("size")).alias("part")), "parts")
     chance = F.pmod(F.xxhash64(F.lit(seed), F.lit("repeat"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     repeats = mixed.select("doc_id", F.floor(F.col("part") + chance).cast("int").alias("mix_repeats")).where("mix_repeats > 0")
-    return documents.join(repeats, "doc_id").withColumn(
+    # merged, not broadcast: the list of documents grows with the corpus
+    return documents.join(repeats.hint("merge"), "doc_id").withColumn(
         "mix_repeat", F.explode(F.sequence(F.lit(1), "mix_repeats"))).select(*documents.columns)
