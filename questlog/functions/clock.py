@@ -19,7 +19,7 @@ ELAPSED = "elapsed"
 DAY_WRAPPED = "day_wrapped"
 IDLE_RULES = (ELAPSED, DAY_WRAPPED)
 
-SESSION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SESSION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def zoneless_epoch() -> Column:

@@ -31,8 +31,8 @@ CATALOG_ITEMS = ("sword", "potion", "shield")
 
 _URL_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)"
 _URL_QUERY = r"^[^?#]*\?([^#]*)"
-_BUY_PATH = r"^/buy/([^/]+)$"
-_JOIN_PATH = r"^/join_guild/([^/]+)$"
+_BUY_PATH = r"^/buy/([^/]+)\z"
+_JOIN_PATH = r"^/join_guild/([^/]+)\z"
 
 
 def _col(c) -> Column:

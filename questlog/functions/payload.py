@@ -48,6 +48,11 @@ def utc_wall_clock(ts="timestamp") -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), zoneless_epoch())
 
 
+def _opens_object(text: Column) -> Column:
+    """Whether the first character after JSON white space opens an object."""
+    return F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1) == F.lit("{")
+
+
 def _wrapped_parse(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0001end"]')))
 
@@ -73,7 +78,7 @@ def classify_payload(value="value") -> Column:
     text = payload_text(v)
     wrapped = _wrapped_parse(text)
     single = F.is_valid_utf8(v) & _single_value(wrapped)
-    is_object = single & (F.substring(F.ltrim(text), 1, 1) == F.lit("{"))
+    is_object = single & (_opens_object(text))
     raw_type = F.try_variant_get(wrapped, "$[0].event_type", "variant")
     has_type = is_object & raw_type.isNotNull()
     is_string = F.coalesce(F.schema_of_variant(raw_type) == F.lit("STRING"), F.lit(False))
@@ -94,6 +99,7 @@ def lax_event_type(value="value") -> Column:
     """
     return F.from_json(payload_text(value), "event_type string")["event_type"]
 
+
 def strict_json(text) -> Column:
     """The single JSON value held by ``text`` as a VARIANT, or NULL when it is not exactly one value.
 
@@ -108,7 +114,7 @@ def strict_json(text) -> Column:
 def json_object(text) -> Column:
     """The JSON object held by ``text`` as a VARIANT, or NULL when the text is not exactly one object."""
     t = _col(text)
-    return F.when(F.substring(F.ltrim(t), 1, 1) == F.lit("{"), strict_json(t))
+    return F.when(_opens_object(t), strict_json(t))
 
 
 def string_field(doc, name: str) -> Column:

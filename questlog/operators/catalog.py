@@ -7,6 +7,7 @@ name, never by position).  Declaring and dropping move no files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,17 @@ def drop_table(spark: SparkSession, table: str = BUY_TABLE) -> None:
 
 def create_external_table(spark: SparkSession, location: str, family: EventFamily = BUY,
                           table: str = BUY_TABLE) -> None:
-    """Declare an external Parquet table (Snappy) over ``location`` with the family's written schema."""
-    cols = ", ".join(f"{_quote(c)} {t}" for c, t in _ddl_columns(family))
+    """Declare an external Parquet table (Snappy) over ``location`` with the schema of its files.
+
+    A folder in which a job has not landed any row yet gets the family's schema.
+    """
+    try:
+        written = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(location).schema]
+    except AnalysisException as empty:
+        if empty.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        written = _ddl_columns(family)
+    cols = ", ".join(f"{_quote(c)} {t}" for c, t in written)
     escaped = location.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {_quote(table)} ({cols}) USING parquet "
@@ -53,6 +63,15 @@ def register_table(spark: SparkSession, location: str, family: EventFamily = BUY
     return spark.table(table)
 
 
+def switch_location(spark: SparkSession, location: str, family: EventFamily = BUY, table: str = BUY_TABLE) -> None:
+    """Point a declared table at another folder in one step, so readers see the old files or the new ones."""
+    if not spark.catalog.tableExists(table):
+        create_external_table(spark, location, family, table)
+    escaped = location.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{escaped}'")
+    spark.sql(f"REFRESH TABLE {_quote(table)}")
+
+
 def table_shape(spark: SparkSession, table: str = BUY_TABLE) -> DataFrame:
     """One row: table name, number of top-level columns and number of rows."""
     t = spark.table(table)

@@ -245,7 +245,8 @@ class Replay:
             F.col("username").alias("_late_user"), F.col("last_ts").alias("_late_ts"),
             F.col("last_request_id").alias("_late_id"))
         j = df.join(last, df[user_col] == last["_late_user"], "left")
-        late = F.coalesce(_before(F.col("ts"), F.col("request_id"), F.col("_late_ts"), F.col("_late_id")), F.lit(False))
+        # the last applied request itself counts too: merging a slice again changes nothing
+        late = F.coalesce(~_before(F.col("_late_ts"), F.col("_late_id"), F.col("ts"), F.col("request_id")), F.lit(False))
         return j.withColumn("is_late", late).drop("_late_user", "_late_ts", "_late_id")
 
     # ----------------------------------------------------------------- timeline
@@ -255,8 +256,8 @@ class Replay:
 
         Columns: username, ts, request_id, sec, kind, action, item, guild_name,
         session_id, granted_by, prior_row, _bucket (hour bucket of sec),
-        prev_sec (last refreshing second before the row), seg_start (first
-        second of the row's segment).
+        prev (second, ts and request_id of the last refreshing row before it),
+        seg_start (first second of the row's segment).
         """
         starts = [
             self.new_accounts.select(
@@ -287,7 +288,7 @@ class Replay:
         return self._segment(rows)
 
     def _segment(self, rows: DataFrame) -> DataFrame:
-        """Add prev_sec and seg_start to per-player rows in one pass over the rows.
+        """Add prev and seg_start to per-player rows in one pass over the rows.
 
         Rows are windowed per ``(player, hour bucket)``.  Inside a bucket, every
         refreshing row but the first has its previous refreshing second locally,
@@ -302,8 +303,9 @@ class Replay:
         in_bucket = Window.partitionBy("username", "_bucket").orderBy("ts", "request_id")
         before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
         upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = rows.withColumn("_lprev", F.max(F.when(refreshing, F.col("sec"))).over(before))
-        local_break = refreshing & F.col("_lprev").isNotNull() & (F.col("sec") - F.col("_lprev") > timeout)
+        place = F.struct("sec", "ts", "request_id")
+        local = rows.withColumn("_lprev", F.max(F.when(refreshing, place)).over(before))
+        local_break = refreshing & F.col("_lprev").isNotNull() & (F.col("sec") - F.col("_lprev.sec") > timeout)
         local = local.withColumn("_lbreak", F.when(local_break, F.col("sec"))).select(
             "*",
             F.max("_lbreak").over(upto).alias("_lbreak_upto"),
@@ -311,19 +313,19 @@ class Replay:
 
         summary = local.groupBy("username", "_bucket").agg(
             F.min(F.when(refreshing, F.col("sec"))).alias("_first"),
-            F.max(F.when(refreshing, F.col("sec"))).alias("_last"),
+            F.max(F.when(refreshing, place)).alias("_last"),
             F.max("_lbreak").alias("_lbreak_max"))
         earlier = Window.partitionBy("username").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         summary = summary.withColumn("_carry", F.max("_last").over(earlier))
         first_break = F.when(F.col("_first").isNotNull() & (
-            F.col("_carry").isNull() | (F.col("_first") - F.col("_carry") > timeout)), F.col("_first"))
+            F.col("_carry").isNull() | (F.col("_first") - F.col("_carry.sec") > timeout)), F.col("_first"))
         summary = summary.withColumn("_fbreak", first_break).withColumn(
             "_bbreak", F.greatest("_fbreak", "_lbreak_max"))
         summary = summary.withColumn("_carry_seg", F.max("_bbreak").over(earlier)).select(
             "username", "_bucket", "_carry", "_fbreak", "_carry_seg")
 
         j = local.join(summary, ["username", "_bucket"], "left")
-        return j.withColumn("prev_sec", F.greatest("_lprev", "_carry")).withColumn(
+        return j.withColumn("prev", F.coalesce("_lprev", "_carry")).withColumn(
             "seg_start", F.greatest(F.col("_lbreak_upto"), F.when(F.col("_seen_first"), F.col("_fbreak")),
                                     F.col("_carry_seg"))
         ).drop("_lprev", "_lbreak", "_lbreak_upto", "_seen_first", "_carry", "_fbreak", "_carry_seg")
@@ -334,7 +336,7 @@ class Replay:
         refreshing = F.col("kind").isin(KIND_START, KIND_REFRESH)
         return self.segmented.groupBy("username", "seg_start").agg(
             F.max(F.when(refreshing, F.col("sec"))).alias("seg_end"),
-            F.min(F.when(F.col("kind") == KIND_START, F.col("sec"))).alias("first_start"),
+            F.min(F.when(F.col("kind") == KIND_START, F.struct("sec", "ts", "request_id"))).alias("first_start"),
             F.max("sec").alias("seg_last"))
 
     @cached_property
@@ -351,17 +353,23 @@ class Replay:
         # written as a difference so it is not taken as a join key.
         bucket = F.lit(self.bucket_seconds)
         thresholds = self._fold_segments(self.segments).select(
-            F.col("username").alias("_t_user"), F.col("seg_start").alias("_t_seg"), "threshold", "c_before",
+            F.col("username").alias("_t_user"), F.col("seg_start").alias("_t_seg"), "threshold", "c_before", "start",
             F.explode(F.sequence(F.floor(F.col("seg_start") / bucket), F.floor(F.col("seg_last") / bucket)))
             .alias("_t_bucket"))
         rows = self.segmented
         cond = ((rows["username"] == thresholds["_t_user"]) & (rows["_bucket"] == thresholds["_t_bucket"])
                 & ((rows["seg_start"] - thresholds["_t_seg"]) == F.lit(0)))
         j = rows.join(thresholds, cond, "left")
+
+        def reached(place: Column) -> Column:
+            # where a signup or login opens the segment, requests of the same second before it stay out
+            after = F.when(F.col("start").isNotNull(), place >= F.col("start")).otherwise(
+                place["sec"] >= F.col("threshold"))
+            return F.coalesce(F.col("threshold").isNotNull() & after, F.lit(False))
+
         accepted = (F.col("kind") == KIND_START) | (
-            (F.col("kind") == KIND_REFRESH) & F.col("threshold").isNotNull() & (F.col("sec") >= F.col("threshold")))
-        clock_sec = F.when(F.col("threshold").isNotNull() & (F.col("prev_sec") >= F.col("threshold")),
-                           F.col("prev_sec")).otherwise(F.col("c_before"))
+            (F.col("kind") == KIND_REFRESH) & reached(F.struct("sec", "ts", "request_id")))
+        clock_sec = F.when(reached(F.col("prev")), F.col("prev.sec")).otherwise(F.col("c_before"))
         return self._stage(j.select(
             "username", "ts", "request_id", "sec", "kind", "action", "item", "guild_name",
             "session_id", "granted_by", "prior_row",
@@ -395,7 +403,8 @@ class Replay:
         about 86400 / 7200 + 1 segments per day of activity plus one per login,
         so the array stays small however many requests the player sends.
         """
-        out_type = "array<struct<seg_start:bigint,threshold:bigint,c_before:bigint,seg_last:bigint>>"
+        place = "struct<sec:bigint,ts:timestamp_ntz,request_id:bigint>"
+        out_type = f"array<struct<seg_start:bigint,threshold:bigint,c_before:bigint,seg_last:bigint,start:{place}>>"
         timeout = F.lit(clock.SESSION_TIMEOUT_SECONDS)
         day = F.lit(clock.SECONDS_PER_DAY)
         wrapped = self.idle_rule == clock.DAY_WRAPPED
@@ -411,11 +420,13 @@ class Replay:
                             .when(end >= window_open, window_open))
             else:
                 by_clock = F.when(c.isNotNull() & (start - c <= timeout), start)
-            threshold = F.least(x["first_start"], by_clock)
+            login = x["first_start"]
+            threshold = F.least(login["sec"], by_clock)
+            opened = F.when(login.isNotNull() & (by_clock.isNull() | (by_clock > login["sec"])), login)
             new_c = F.when(threshold.isNotNull(), end).otherwise(c)
             out = F.concat(acc["out"], F.array(F.struct(
                 start.alias("seg_start"), threshold.alias("threshold"), c.alias("c_before"),
-                x["seg_last"].alias("seg_last"))))
+                x["seg_last"].alias("seg_last"), opened.alias("start"))))
             return F.struct(new_c.alias("c"), out.alias("out"))
 
         init = F.struct(F.lit(None).cast("bigint").alias("c"), F.array().cast(out_type).alias("out"))

@@ -16,7 +16,7 @@ from questlog.functions import clock, payload
 
 SESSION = "session"
 USER = "user"
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def with_kinds(export: DataFrame) -> DataFrame:

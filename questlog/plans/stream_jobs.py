@@ -14,7 +14,7 @@ def _run(spark: SparkSession, folder: str) -> str:
     prepare(spark)
     base = work_folder(spark, "request-stream")
     ckpt = work_folder(spark, "request-stream-checkpoint")
-    src = stateful.request_file_source(spark, folder, file_filter=f"{tables.GAME_REQUESTS}.parquet")
+    src = stateful.request_file_source(spark, tables.stream_path(folder, tables.GAME_REQUESTS))
     q = stateful.start_request_stream(src, base, ckpt)
     q.awaitTermination()
     return base

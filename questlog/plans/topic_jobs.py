@@ -85,7 +85,7 @@ def username_with_space(text):
     doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0001end"]')))
     single = (F.try_variant_get(doc, "$[1]", "string") == F.lit(payload.SENTINEL)) & F.try_variant_get(doc, "$[2]", "variant").isNull()
     user = F.try_variant_get(doc, "$[0].username", "variant")
-    is_object = F.substring(F.ltrim(text), 1, 1) == F.lit("{")
+    is_object = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1) == F.lit("{")
     is_string = F.schema_of_variant(user) == F.lit("STRING")
     return F.when(F.is_valid_utf8(text) & single & is_object & is_string,
                   F.try_variant_get(user, "$", "string").contains(" "))
@@ -121,26 +121,26 @@ def source_event_replay(spark: SparkSession, folder: str, ranges: dict | None =
 
 
 # ------------------------------------------------------------- stream landing
-def land_buy_events(spark: SparkSession, records_folder: str, file_filter: str | None = None):
+def land_buy_events(spark: SparkSession, records_folder: str):
     """Run the buy stream job over topic record files into a fresh folder; returns (path, query)."""
     prepare(spark)
     out = work_folder(spark, "events-buy")
     ckpt = work_folder(spark, "events-buy-checkpoint")
-    src = extract_jobs.record_file_source(spark, records_folder, file_filter=file_filter)
+    src = extract_jobs.record_file_source(spark, records_folder)
     q = extract_jobs.land_until_caught_up(src, topic.BUY, out, ckpt)
     return out, q
 
 
-def sword_count_from_topic_files(spark: SparkSession, records_folder: str, file_filter: str | None = None) -> DataFrame:
+def sword_count_from_topic_files(spark: SparkSession, records_folder: str) -> DataFrame:
     """Land buy events from topic record files, declare events_buy over them and count swords through the catalog."""
-    out, _ = land_buy_events(spark, records_folder, file_filter)
+    out, _ = land_buy_events(spark, records_folder)
     catalog.register_table(spark, out)
     return spark.sql(SWORD_COUNT_SQL)
 
 
 def sword_count_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The buy job over the topic dump in ``folder``, then the sword count through the catalog."""
-    return sword_count_from_topic_files(spark, folder, f"{tables.EVENT_RECORDS}.parquet")
+    return sword_count_from_topic_files(spark, tables.stream_path(folder, tables.EVENT_RECORDS))
 
 
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     out = work_folder(spark, "events-buy")
     ckpt = work_folder(spark, "events-buy-checkpoint")
-    src = extract_jobs.record_file_source(spark, folder, file_filter=f"{tables.EVENT_RECORDS}.parquet")
+    src = extract_jobs.record_file_source(spark, tables.stream_path(folder, tables.EVENT_RECORDS))
     q = extract_jobs.land_until_caught_up(src, topic.BUY, out, ckpt)
     return progress_table(spark, q)
 
@@ -157,7 +157,7 @@ def _landed_family(spark: SparkSession, folder: str, family: topic.EventFamily,
     prepare(spark)
     out = work_folder(spark, f"events-{family.name}")
     ckpt = work_folder(spark, f"events-{family.name}-checkpoint")
-    src = extract_jobs.record_file_source(spark, folder, file_filter=f"{tables.EVENT_RECORDS}.parquet")
+    src = extract_jobs.record_file_source(spark, tables.stream_path(folder, tables.EVENT_RECORDS))
     q = extract_jobs.start_family_job(src, family, out, ckpt, **job)
     if job.get("available_now", True):
         q.awaitTermination()
@@ -192,7 +192,7 @@ def source_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     out = work_folder(spark, "topic-copy")
     ckpt = work_folder(spark, "topic-copy-checkpoint")
-    src = extract_jobs.record_file_source(spark, folder, file_filter=f"{tables.EVENT_RECORDS}.parquet")
+    src = extract_jobs.record_file_source(spark, tables.stream_path(folder, tables.EVENT_RECORDS))
     q = (src.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -204,7 +204,7 @@ def sink_parquet_stream(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     out = work_folder(spark, "envelopes")
     ckpt = work_folder(spark, "envelopes-checkpoint")
-    src = extract_jobs.record_file_source(spark, folder, file_filter=f"{tables.EVENT_RECORDS}.parquet")
+    src = extract_jobs.record_file_source(spark, tables.stream_path(folder, tables.EVENT_RECORDS))
     q = (topic.envelope(src).writeStream.format("parquet").outputMode("append").option("path", out)
          .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -318,5 +318,5 @@ def compact_landed_buys(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the landed buys into a fresh folder of right-sized files and switch events_buy to it."""
     target = work_folder(spark, "events-buy-compacted")
     out = landed.compact(tables.read_landed_buys(spark, folder), target)
-    catalog.register_table(spark, target)
+    catalog.switch_location(spark, target)
     return out

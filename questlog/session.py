@@ -9,7 +9,6 @@ state tables).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,10 +74,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark)
-    name = f"questlog-{purpose}-{uuid.uuid4().hex[:12]}"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, name)
+    return f"{root.rstrip('/')}/questlog-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:

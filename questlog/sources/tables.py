@@ -16,6 +16,11 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Pattern that matches only the table, for streaming reads, be it one file or a folder of part files."""
+    return os.path.join(folder, f"{name}[.]parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 

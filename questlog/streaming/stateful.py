@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,7 +66,9 @@ class RequestStateStore:
         """The newest committed batch id smaller than ``before`` (the commit table is tiny)."""
         try:
             c = spark.read.parquet(self.commits)
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = c.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()
         return row[0] if row else None
@@ -121,6 +124,8 @@ def start_request_stream(requests_stream: DataFrame, base: str, checkpoint: str,
 
 
 def read_decisions(spark: SparkSession, base: str) -> DataFrame:
-    """The decisions table: one row per decided request."""
-    return spark.read.parquet(RequestStateStore(base).decisions).select(
+    """The decisions table: one row per decided request of the committed batches."""
+    store = RequestStateStore(base)
+    committed = spark.read.parquet(store.commits)
+    return spark.read.parquet(store.decisions).join(committed, "batch_id", "left_semi").select(
         "request_id", "ts", "action", "username", "outcome")
