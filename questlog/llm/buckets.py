@@ -34,7 +34,7 @@ def pack(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBa
     for values in columns.values():
         values = values[order]
         offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
-        arrays.append(pa.Array.from_buffers(pa.binary(), len(begin), [None, offsets, pa.py_buffer(values)]))
+        arrays.append(pa.Array.from_buffers(pa.binary(), len(begin), [None, offsets, pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]))
     return pa.record_batch(arrays, ["bucket", *columns])
 
 

@@ -26,11 +26,11 @@ SKETCH_SIZE = 1024
 # Each measure per word or line, and the least spread assumed for it, so that groups
 # whose documents are all alike accept small deviations.
 MEASURES = {
-    "word_length": ("word_chars / n_words", 0.5),
-    "symbol_rate": ("n_symbols / n_words", 0.03),
-    "repeat_rate": ("n_repeat_words / n_words", 0.05),
-    "dup_line_rate": ("n_dup_lines / n_lines", 0.05),
-    "capital_rate": ("n_capitals / word_chars", 0.05),
+    "word_length": ("word_chars / greatest(n_words, 1)", 0.5),
+    "symbol_rate": ("n_symbols / greatest(n_words, 1)", 0.03),
+    "repeat_rate": ("n_repeat_words / greatest(n_words, 1)", 0.05),
+    "dup_line_rate": ("n_dup_lines / greatest(n_lines, 1)", 0.05),
+    "capital_rate": ("n_capitals / greatest(word_chars, 1)", 0.05),
 }
 
 # Word positions inside three-word windows that occur at least twice.  Windows are
