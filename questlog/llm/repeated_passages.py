@@ -27,7 +27,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm.buckets import bucket_count, pack, unpack
+from questlog.llm.buckets import BUCKETS_PER_PARTITION, bucket_count, pack, unpack
 from questlog.llm.staging import Scratch
 from questlog.llm.words import MIX_A, Words, hash_runs, hash_words, ranges, run_starts, split_words, text_chunks
 
@@ -151,8 +151,9 @@ def list_by_document(kind):
 
 def settle(entries: DataFrame, found, kind, buckets: int) -> DataFrame:
     """Compare the entries of all tasks: ``doc_id`` and its packed anchors or positions."""
+    receivers = buckets // BUCKETS_PER_PARTITION      # one packed row for each task that reads them
     by_document = entries.groupBy("bucket").applyInArrow(
-        decide_open(found, buckets), "bucket int, doc binary, value binary")
+        decide_open(found, receivers), "bucket int, doc binary, value binary")
     return by_document.groupBy("bucket").applyInArrow(list_by_document(kind), "doc_id long, found binary")
 
 
