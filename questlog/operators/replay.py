@@ -8,9 +8,8 @@ rules are decomposed by what each decision depends on:
   complete signup of a username wins (``min_by`` per username, map-side
   pre-aggregated), later ones are ``username_taken``.
 * **Session grants** are the accepted signups carrying an issued id.  A request's
-  session resolves to the latest grant of that id before it: an equi-join on
-  the id with a validity-interval condition (grants are few; AQE broadcasts
-  them when small and splits a hot session id otherwise).
+  session resolves to the latest grant of that id before it, carried forward
+  over the merged requests and grants of the id by ``prefix_scan``.
 * **Logins** depend only on the account: a join to the accepted signups.
 * **Session expiry** is the only rule that feeds back on itself: buys and joins
   refresh a player's clock only when accepted.  Per player, the ordered
@@ -169,15 +168,6 @@ class Replay:
             g = old.unionByName(g)
         return g
 
-    @cached_property
-    def grant_intervals(self) -> DataFrame:
-        """Each grant with the position of the next grant of the same id (its end of validity)."""
-        w = Window.partitionBy("session_id").orderBy("ts", "request_id")
-        return self.grants.select(
-            "session_id", F.col("username").alias("owner"),
-            F.col("ts").alias("g_ts"), F.col("request_id").alias("g_request_id"),
-            F.lead("ts").over(w).alias("g_next_ts"), F.lead("request_id").over(w).alias("g_next_request_id"))
-
     @cached_property
     def sessions(self) -> DataFrame:
         """Current owner of every granted id: its latest grant."""
@@ -188,16 +178,21 @@ class Replay:
             F.col("g.ts").alias("valid_from_ts"), F.col("g.request_id").alias("valid_from_request_id"))
 
     def resolve_owner(self, requests: DataFrame) -> DataFrame:
-        """Add ``owner`` and ``granted_by``: who held the request's session id at request time."""
-        g = self.grant_intervals.withColumnRenamed("session_id", "g_session_id")
-        cond = (
-            (F.col("session_id") == F.col("g_session_id"))
-            & _before(F.col("g_ts"), F.col("g_request_id"), F.col("ts"), F.col("request_id"))
-            & (F.col("g_next_ts").isNull()
-               | _before(F.col("ts"), F.col("request_id"), F.col("g_next_ts"), F.col("g_next_request_id")))
-        )
-        return requests.join(g, cond, "left").select(
-            requests["*"], F.col("owner"), F.col("g_request_id").alias("granted_by"))
+        """Add ``owner`` and ``granted_by``: who held the request's session id at request time.
+
+        Requests (none without a session id) and grants are merged in order, and the
+        latest grant of each id is carried forward over time buckets, so neither a busy
+        id nor one that was issued many times pairs its requests with all of its grants.
+        """
+        grants = self.grants.select("session_id", "ts", "request_id", F.lit(True).alias("_grant"),
+                                    F.struct("ts", "request_id", "username").alias("_holder"))
+        # a signup that sends a cookie comes before the grant it receives
+        rows = requests.withColumn("_grant", F.lit(False)).unionByName(grants, allowMissingColumns=True)
+        rows = rows.withColumn("_bucket", F.floor(clock.epoch_seconds("ts") / F.lit(self.bucket_seconds)))
+        held = prefix_scan(rows, "session_id", "_bucket", ["ts", "request_id", "_grant"],
+                           [Running("_held", F.col("_holder"))])
+        return held.where(~F.col("_grant")).select(
+            *requests.columns, F.col("_held.username").alias("owner"), F.col("_held.request_id").alias("granted_by"))
 
     # ------------------------------------------------------------------- logins
     @cached_property
@@ -389,7 +384,7 @@ class Replay:
             self.__dict__.pop("segments", None)
         other = Replay(self.requests, idle_rule, self.prior, self.bucket_seconds, self.catalog,
                        stage=self.stage, stage_input=False)
-        for name in ("signups", "new_accounts", "accounts", "grants", "grant_intervals", "sessions",
+        for name in ("signups", "new_accounts", "accounts", "grants", "sessions",
                      "logins", "session_requests", "segmented", "segments"):
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]

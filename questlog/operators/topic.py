@@ -63,6 +63,15 @@ USER = EventFamily("user", ("signup", "login"), _HEADERS + (
     ("cookie", "Cookie", "string")))
 FAMILIES = {f.name: f for f in (BUY, GUILD, USER)}
 
+# Wider tables of the same events: the inventory a purchase left, and accounts with guild and return code.
+BUY_WITH_INVENTORY = EventFamily("buy_inventory", BUY.event_types, BUY.fields + (
+    ("inventory", "inventory", "array<string>"),))
+ACCOUNT = EventFamily("account", USER.event_types, _HEADERS + (
+    ("event_type", "event_type", "string"),
+    ("user_info", "user_info", "struct<password:string,session_datetime:string,inventory:array<string>,guild:string>"),
+    ("cookie", "Cookie", "string"), ("return_code", "return_code", "string")))
+MASK = "***"
+
 
 def _json_path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
@@ -91,8 +100,9 @@ def family_records(records: DataFrame, family: EventFamily, on_malformed: str =
     return c.where(_guard(F.col("ev.malformed"), on_malformed) & keep)
 
 
-def extract_family(records: DataFrame, family: EventFamily, on_malformed: str = DROP) -> DataFrame:
-    """Typed family table: raw_event, record time text, then the family's fields.
+def extract_family(records: DataFrame, family: EventFamily, on_malformed: str = DROP,
+                   raw_event: Column | None = None) -> DataFrame:
+    """Typed family table: raw_event (by default the payload text), record time text, then the family's fields.
 
     The payload is parsed once into a VARIANT; each field is read by its exact
     JSON key (repeated keys: the last one) and cast to its declared type.  A key
@@ -104,12 +114,50 @@ def extract_family(records: DataFrame, family: EventFamily, on_malformed: str =
         for col, key, typ in family.fields
     ]
     return selected.select(
-        payload.payload_text("value").alias("raw_event"),
+        (payload.payload_text("value") if raw_event is None else raw_event).alias("raw_event"),
         payload.utc_time_text("timestamp").alias("timestamp"),
         *fields,
     )
 
 
+def text_field(key: str) -> Column:
+    """A top-level payload field of classified records where it is a JSON string, else NULL."""
+    value = F.try_variant_get(F.col("ev.doc"), _json_path(key), "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def text_list_field(key: str) -> Column:
+    """A top-level payload field of classified records where it is an array of JSON strings, else NULL."""
+    value = F.try_variant_get(F.col("ev.doc"), _json_path(key), "variant")
+    texts = F.try_variant_get(value, "$", "array<string>")
+    is_list = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return F.when(is_list & ~F.exists(texts, lambda t: t.isNull()), texts)
+
+
+def masked_payload() -> Column:
+    """The payload of classified records as JSON text with the password in ``user_info`` masked."""
+    def entries(doc: Column) -> Column:
+        return F.try_variant_get(doc, "$", "map<string,variant>")
+
+    def mask(key: Column, value: Column) -> Column:
+        return F.when((key == "password") & ~F.is_variant_null(value), F.parse_json(F.lit(f'"{MASK}"'))).otherwise(value)
+
+    def mask_account(key: Column, value: Column) -> Column:
+        account = F.when(key == "user_info", F.transform_values(entries(value), mask))
+        return F.coalesce(F.to_variant_object(account), value)
+
+    return F.to_json(F.transform_values(entries(F.col("ev.doc")), mask_account))
+
+
+def extract_accounts(records: DataFrame, mask: bool = True, on_malformed: str = DROP) -> DataFrame:
+    """Signup and login events with guild and return code; ``mask`` hides every password, also in ``raw_event``."""
+    if not mask:
+        return extract_family(records, ACCOUNT, on_malformed)
+    accounts = extract_family(records, ACCOUNT, on_malformed, masked_payload())
+    hidden = F.col("user_info").withField("password", F.when(F.col("user_info.password").isNotNull(), F.lit(MASK)))
+    return accounts.withColumn("user_info", hidden)
+
+
 def envelope(records: DataFrame) -> DataFrame:
     """Payload text and record time text only."""
     return records.select(

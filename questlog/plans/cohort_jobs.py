@@ -1,12 +1,13 @@
-"""Player retention and the effect of reissued session ids, from the replayed request logs."""
+"""How players stay, play and change guilds, and whom reissued session ids serve, from the replayed request logs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.functions import http
+from questlog.functions import clock, http
 from questlog.operators import requests as req_ops
+from questlog.operators.prefix import Running, prefix_scan
 from questlog.operators.replay import OK, Replay
 from questlog.session import prepare
 from questlog.sources import tables
@@ -49,3 +50,33 @@ def session_id_reuse_impact(spark: SparkSession, folder: str) -> DataFrame:
     return reissued.join(served, "session_id", "left").groupBy("session_id", "first_username").agg(
         F.coalesce(F.sum(F.when(other, F.col("requests"))), F.lit(0)).alias("requests"),
         F.coalesce(F.sum(F.when(other, F.col("accepted"))), F.lit(0)).alias("accepted"))
+
+
+def play_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's accepted actions, split into visits wherever more than two hours pass between two of them."""
+    replay = _replayed(spark, folder, tables.GAME_REQUESTS)
+    place = F.struct("ts", "request_id", "sec")
+    order = ["ts", "request_id"]
+    actions = replay.accepted_actions.select("username", *order, "sec", "action").withColumn(
+        "bucket", F.floor(F.col("sec") / replay.bucket_seconds))
+    actions = prefix_scan(actions, "username", "bucket", order, [Running("previous", place, inclusive=False)])
+    begins = F.col("previous").isNull() | (F.col("sec") - F.col("previous.sec") > clock.SESSION_TIMEOUT_SECONDS)
+    actions = prefix_scan(actions, "username", "bucket", order, [Running("visit", F.when(begins, place))])
+    return actions.groupBy("username", "visit").agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("actions"),
+        F.count_if(F.col("action") == http.BUY).alias("purchases")).drop("visit")
+
+
+def guild_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per guild: accepted joins, how often players left it for another guild, and how many players did."""
+    replay = _replayed(spark, folder, tables.GAME_REQUESTS)
+    joins = replay.accepted_actions.where(F.col("action") == http.JOIN_GUILD).select(
+        "username", "ts", "request_id", F.col("guild_name").alias("guild"),
+        F.floor(F.col("sec") / replay.bucket_seconds).alias("bucket"))
+    moves = prefix_scan(joins, "username", "bucket", ["ts", "request_id"], [
+        Running("previous", F.struct("ts", "request_id", "guild"), inclusive=False)])
+    left = moves.where(F.col("previous.guild") != F.col("guild")).groupBy(
+        F.col("previous.guild").alias("guild"), "username").agg(F.count("*").alias("times"))
+    left = left.groupBy("guild").agg(F.sum("times").alias("departures"), F.count("*").alias("leavers"))
+    return joins.groupBy("guild").agg(F.count("*").alias("joins")).join(left, "guild", "left").na.fill(
+        0, ["departures", "leavers"])

@@ -50,10 +50,16 @@ def start_family_job(records: DataFrame, family: EventFamily, output_path: str,
     ``available_now`` processes what is available and stops (backfills,
     tests); otherwise a micro-batch runs every ``processing_time``.
     """
-    out = topic.extract_family(records, family, on_malformed)
-    writer = (out.writeStream.format("parquet").outputMode("append")
+    return start_landing(topic.extract_family(records, family, on_malformed), output_path, checkpoint_path,
+                         query_name or f"land_{family.name}_events", processing_time, available_now)
+
+
+def start_landing(rows: DataFrame, output_path: str, checkpoint_path: str, query_name: str,
+                  processing_time: str | None = "10 seconds", available_now: bool = False) -> StreamingQuery:
+    """Append streamed rows to a Parquet folder, each once across restarts; returns the running query."""
+    writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint_path)
-              .queryName(query_name or f"land_{family.name}_events"))
+              .queryName(query_name))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -17,10 +17,10 @@ T0 = dt.datetime(2026, 6, 1)
 GAPS = [0, 1, 30, 600, 7199, 7200, 7201, 10000, 86399, 86400, 90000, 93600, 93601, 200000]
 
 
-def random_log(seed: int, n: int = 1500):
+def random_log(seed: int, n: int = 1500, players: int = 25, sessions: int = 20):
     rng = random.Random(seed)
-    names = [f"p{i}" for i in range(25)] + ["P0", "p 1", "123"]
-    session_pool = [str(10_000 + i) for i in range(20)]
+    names = [f"p{i}" for i in range(players)] + ["P0", "p 1", "123"]
+    session_pool = [str(10_000 + i) for i in range(sessions)]
     t = 0.0
     rows = []
     for rid in range(1, n + 1):
@@ -50,10 +50,11 @@ def random_log(seed: int, n: int = 1500):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_random_log_matches_model(spark, seed):
+@pytest.mark.parametrize("log", [{"seed": 1}, {"seed": 2}, {"seed": 3, "players": 900, "sessions": 1}],
+                         ids=["first", "second", "one id issued to hundreds"])
+def test_random_log_matches_model(spark, log):
     df = spark.createDataFrame(
-        random_log(seed),
+        random_log(**log),
         "request_id bigint, ts timestamp_ntz, url string, headers map<string,string>, issued_session_id string")
     reqs = prepared_requests(df)
     rows = [r.asDict() for r in reqs.collect()]
