@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from questlog.functions import clock, http
 from questlog.operators.prefix import Running, prefix_scan
-from questlog.session import materialize
+from questlog.session import materialize, remove_folder
 
 # Outcomes, in the order the game checks them.
 OK = "ok"
@@ -98,20 +98,26 @@ class Replay:
     """
 
     def _stage(self, df: DataFrame) -> DataFrame:
-        return materialize(df) if self.stage else df
+        return materialize(df, made=self.staged) if self.stage else df
 
     def __init__(self, requests: DataFrame, idle_rule: str = clock.ELAPSED,
                  prior: PriorState | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                  catalog=http.CATALOG_ITEMS, stage: bool = True, stage_input: bool = True):
         if idle_rule not in clock.IDLE_RULES:
             raise ValueError(f"unknown idle rule {idle_rule!r}")
-        self.requests = materialize(requests) if (stage and stage_input) else requests
+        self.staged: list[str] = []
+        self.requests = materialize(requests, made=self.staged) if (stage and stage_input) else requests
         self.stage = stage
         self.idle_rule = idle_rule
         self.prior = prior
         self.bucket_seconds = bucket_seconds
         self.catalog = tuple(catalog)
 
+    def release(self) -> None:
+        """Remove the staged tables, once every result that is needed has been written elsewhere."""
+        while self.staged:
+            remove_folder(self.requests.sparkSession, self.staged.pop())
+
     # ------------------------------------------------------------------ signups
     @cached_property
     def signups(self) -> DataFrame:
@@ -384,6 +390,7 @@ class Replay:
             self.__dict__.pop("segments", None)
         other = Replay(self.requests, idle_rule, self.prior, self.bucket_seconds, self.catalog,
                        stage=self.stage, stage_input=False)
+        other.staged = self.staged
         for name in ("signups", "new_accounts", "accounts", "grants", "sessions",
                      "logins", "session_requests", "segmented", "segments"):
             if name in self.__dict__:

@@ -42,6 +42,11 @@ def _replay(spark: SparkSession, folder: str, rule: str = clock.ELAPSED) -> Repl
     return Replay(_prepared(spark, folder), rule)
 
 
+def _accounts_replay(spark: SparkSession, folder: str, *actions: str) -> Replay:
+    """Replay for results that depend on signups and the named actions only; no other request is staged."""
+    return Replay(_prepared(spark, folder).where(F.col("action").isin(http.SIGNUP, *actions)))
+
+
 def _as_of_seconds(as_of: str):
     return clock.epoch_seconds(F.lit(as_of).cast("timestamp_ntz"))
 
@@ -117,7 +122,7 @@ def validate_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_signups(spark: SparkSession, folder: str) -> DataFrame:
     """Signup decisions: the first complete signup of a name wins and is granted its session id."""
-    s = _replay(spark, folder).signups
+    s = _accounts_replay(spark, folder).signups
     return s.select("request_id", "username", "outcome", "granted_session_id")
 
 
@@ -190,7 +195,7 @@ def join_session_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_login_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Complete logins checked against the account of the earlier accepted signup."""
-    lg = _replay(spark, folder).logins
+    lg = _accounts_replay(spark, folder, http.LOGIN).logins
     lg = lg.where(F.col("username").isNotNull() & F.col("password").isNotNull())
     return lg.select("request_id", "username", "outcome")
 
@@ -207,7 +212,7 @@ def antijoin_new_signups(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Session ids granted more than once, with the users in grant order."""
-    g = _replay(spark, folder).grants
+    g = _accounts_replay(spark, folder).grants
     per = g.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("grants"),
         F.sort_array(F.collect_list(F.struct("ts", "request_id", "username"))).alias("_g"))
@@ -217,7 +222,7 @@ def session_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_sessions_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Current owner of every granted session id; the sessions table is written and read back."""
-    s = _replay(spark, folder).sessions
+    s = _accounts_replay(spark, folder).sessions
     target = target or work_folder(spark, "sessions")
     s.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -324,7 +329,8 @@ def upsert_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_session_grants(spark: SparkSession, folder: str) -> DataFrame:
     """Build the sessions table from the first slice, then merge the second slice's grants."""
-    first, second = _slices(spark, folder)
+    # grants follow from signups alone
+    first, second = (part.where(F.col("action") == http.SIGNUP) for part in _slices(spark, folder))
     base = work_folder(spark, "sessions")
     state1 = events.write_state(Replay(first).state, f"{base}/v1")
     state2 = events.write_state(Replay(second, prior=state1).state, f"{base}/v2")
@@ -389,6 +395,6 @@ def merge_request_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_event_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The nested fields of each accepted signup's event."""
-    s = _replay(spark, folder).signups.where(F.col("outcome") == OK)
+    s = _accounts_replay(spark, folder).signups.where(F.col("outcome") == OK)
     return s.select("request_id", events.signup_user_info("password", "ts").alias("user_info"),
                     F.lit("0").alias("return_code"))

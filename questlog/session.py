@@ -77,7 +77,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/questlog-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df: DataFrame, purpose: str = "stage", made: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint root and continue from the written copy.
 
     Used where one intermediate result feeds several branches of a job (for
@@ -86,7 +92,10 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     all of them and would recompute it per branch.  Reading the written table
     back gives each branch column pruning and filter pushdown, and it cuts the
     lineage, so a lost executor does not replay the whole upstream plan.
+    The folder is added to ``made``, for callers that remove it when they are done.
     """
     path = work_folder(df.sparkSession, purpose)
+    if made is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -16,7 +16,8 @@ micro-batch:
 
 Every write of batch N replaces only batch N's outputs, so a batch re-run after
 a failure or restart is idempotent, and the Parquet checkpoint of the stream
-resumes from the first uncommitted batch.
+resumes from the first uncommitted batch.  The last two versions of the state are
+kept; a running stream removes the older ones that it wrote.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from questlog.functions import clock
 from questlog.operators import requests as req_ops
 from questlog.operators.replay import SESSION_STATE_COLUMNS, USER_STATE_COLUMNS, PriorState, Replay
+from questlog.session import remove_folder
 
 REQUEST_SCHEMA = (
     "request_id bigint, ts timestamp_ntz, url string, headers map<string,string>, issued_session_id string"
@@ -56,11 +58,14 @@ class RequestStateStore:
         self.decisions = os.path.join(base, "decisions")
         self.commits = os.path.join(base, "commits")
 
+    def version_path(self, version: int) -> str:
+        return os.path.join(self.base, "state", f"v={version}")
+
     def users_path(self, version: int) -> str:
-        return os.path.join(self.base, "state", f"v={version}", "users")
+        return os.path.join(self.version_path(version), "users")
 
     def sessions_path(self, version: int) -> str:
-        return os.path.join(self.base, "state", f"v={version}", "sessions")
+        return os.path.join(self.version_path(version), "sessions")
 
     def last_committed(self, spark: SparkSession, before: int) -> int | None:
         """The newest committed batch id smaller than ``before`` (the commit table is tiny)."""
@@ -84,17 +89,35 @@ class RequestStateStore:
 
 
 def _process_batch(store: RequestStateStore, idle_rule: str):
-    def process(batch: DataFrame, batch_id: int) -> None:
+    written: list[int] = []         # state versions of this run that still exist
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prior = store.state(spark, store.last_committed(spark, batch_id))
-        reqs = req_ops.parse_requests(batch)
-        r = Replay(reqs, idle_rule, prior=prior)
-        decisions = r.decisions.select("request_id", "ts", "action", "username", "outcome")
-        decisions.write.mode("overwrite").parquet(os.path.join(store.decisions, f"batch_id={batch_id}"))
-        state = r.state
-        state.users.select(*USER_STATE_COLUMNS).write.mode("overwrite").parquet(store.users_path(batch_id))
-        state.sessions.select(*SESSION_STATE_COLUMNS).write.mode("overwrite").parquet(store.sessions_path(batch_id))
+        r = Replay(req_ops.parse_requests(batch), idle_rule, prior=prior)
+        try:
+            decisions = r.decisions.select("request_id", "ts", "action", "username", "outcome")
+            decisions.write.mode("overwrite").parquet(os.path.join(store.decisions, f"batch_id={batch_id}"))
+            state = r.state
+            state.users.select(*USER_STATE_COLUMNS).write.mode("overwrite").parquet(store.users_path(batch_id))
+            state.sessions.select(*SESSION_STATE_COLUMNS).write.mode("overwrite").parquet(store.sessions_path(batch_id))
+        finally:
+            r.release()
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(store.commits)
+        written.append(batch_id)
+        while len(written) > 2:
+            remove_folder(spark, store.version_path(written.pop(0)))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # Streams plan without adaptive execution; the replay inside needs it to split skewed joins.
+        conf = batch.sparkSession.conf
+        adaptive = conf.get("spark.sql.adaptive.enabled")
+        conf.set("spark.sql.adaptive.enabled", "true")
+        try:
+            decide(batch, batch_id)
+        finally:
+            conf.set("spark.sql.adaptive.enabled", adaptive)
+
     return process
 
 
