@@ -1,16 +1,16 @@
-"""License notices in documents, found by how well known wordings predict them.
+"""License notices in documents, wherever they stand and however their lines are broken.
 
-A block of text is compressed on its own and with each license wording as a raw
-zstandard dictionary.  The wording that shrinks it most is the likely source.  The
-winner is confirmed by comparing words: the notice is reported with exactly the words
-it lacks or adds, and rejected if these are more than a small part.
+A notice may lack or add a small part of the words of a known wording.  A wording is
+therefore cut into one piece more than words may differ: at least one piece stands
+unchanged in every such notice.  Where a piece occurs, the words around it are aligned
+with the whole wording, and the notice is reported with exactly the words it lacks or
+adds, and with how much better a compressor predicts it that knows the wording.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 import zstandard
@@ -50,11 +50,9 @@ WORDINGS = {
     ],
 }
 
-# Every wording holds one of these, so other lines need no compression.
+# Every wording holds one of these, so other texts need no search.
 HINT = re.compile("licen[sc]e|permission|redistribution|free software", re.IGNORECASE)
-MIN_REDUCTION = 0.3        # of the compressed size, to be worth comparing words
 MAX_DIFFERENCE = 0.15      # words lacking or added, per word of the wording
-RANKED = 3                 # wordings compared word by word
 WORD = re.compile(r"[\w.+-]*\w")
 VERSION = re.compile(r"\d")
 
@@ -63,45 +61,99 @@ NOTICE = pa.list_(pa.struct([("license", pa.string()), ("line", pa.int32()), ("r
                              ("lacking", pa.list_(pa.string())), ("added", pa.list_(pa.string()))]))
 
 
+def align(wording: list[str], words: list[str]) -> tuple[int, int, list[str], list[str]]:
+    """Where a wording stands among words with the fewest differences.
+
+    Returns the first word, the word after the last, and what is lacking and added between.
+    """
+    row = [(0, at, None) for at in range(len(words) + 1)]    # differences, first word, steps
+    for known in wording:
+        above, row = row, [(row[0][0] + 1, 0, (row[0][2], 0, known))]
+        for at, word in enumerate(words):
+            if word == known:
+                row.append(above[at])
+            elif above[at + 1][0] <= row[at][0]:
+                count, first, steps = above[at + 1]
+                row.append((count + 1, first, (steps, 0, known)))
+            else:
+                count, first, steps = row[at]
+                row.append((count + 1, first, (steps, 1, word)))
+    end = min(range(len(row)), key=lambda at: row[at][0])
+    _, first, steps = row[end]
+    changed = [], []
+    while steps:
+        steps, kind, word = steps
+        changed[kind].append(word)
+    return first, end, changed[0][::-1], changed[1][::-1]
+
+
+class Wording:
+    """One wording of a license, the pieces that give it away, and a compressor primed with it."""
+
+    def __init__(self, license_id: str, text: str):
+        self.license_id, self.words = license_id, WORD.findall(text.lower())
+        self.reach = int(MAX_DIFFERENCE * len(self.words))
+        cuts = [len(self.words) * k // (self.reach + 1) for k in range(self.reach + 2)]
+        self.pieces = [(a, f" {' '.join(self.words[a:b])} ") for a, b in zip(cuts, cuts[1:])]
+        known = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.primed = zstandard.ZstdCompressor(level=3, dict_data=known)
+
+    def places(self, joined: str) -> Iterator[int]:
+        """Where the wording would begin, by each of its pieces among words joined by spaces."""
+        for offset, piece in self.pieces:
+            at, seen, number = joined.find(piece), 0, 0
+            while at >= 0:
+                number, seen = number + joined.count(" ", seen, at), at
+                yield number - offset
+                at = joined.find(piece, at + 1)
+
+
 class Scanner:
-    """Compressors primed with each wording."""
+    """Finds the notices of all given wordings."""
 
     def __init__(self, wordings: dict[str, list[str]]):
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.known = []
-        for license_id, texts in wordings.items():
-            for text in texts:
-                primed = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.known.append((license_id, WORD.findall(text.lower()),
-                                   zstandard.ZstdCompressor(level=3, dict_data=primed)))
-
-    def match(self, block: str) -> dict | None:
-        """The license of a block, with its exact differences; None if no wording is close."""
-        data = block.encode()
-        size = len(self.alone.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / size, license_id, words) for license_id, words, c in self.known),
-                        key=lambda r: -r[0])[:RANKED]
-        words, best = WORD.findall(block.lower()), None
-        for reduction, license_id, wording in ranked:
-            if reduction < MIN_REDUCTION:
-                break
-            steps = [s for s in SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if s[0] != "equal"]
-            lacking = [w for _, a, b, _, _ in steps for w in wording[a:b]]
-            # text before and after the notice is not part of it
-            added = [w for _, a, b, c, d in steps for w in words[c:d] if 0 < a and b < len(wording)]
-            exact = not any(VERSION.search(w) for w in lacking + added)
-            share = (len(lacking) + len(added)) / len(wording)
-            if exact and share <= MAX_DIFFERENCE and (best is None or share < best[0]):
-                best = share, {"license": license_id, "reduction": reduction, "lacking": lacking, "added": added}
-        return best and best[1]
+        self.known = [Wording(license_id, text) for license_id, texts in wordings.items() for text in texts]
+
+    def notices(self, text: str) -> list[dict]:
+        """All notices of a text in order; of those that overlap, the one that agrees in most words."""
+        if not HINT.search(text):
+            return []
+        text = text.lower()
+        words = WORD.findall(text)
+        joined, found = f" {' '.join(words)} ", {}
+        for wording in self.known:
+            size, reach = len(wording.words), wording.reach
+            for place in set(wording.places(joined)):
+                begin = max(place - reach, 0)
+                first, end, lacking, added = align(wording.words, words[begin:place + size + reach])
+                differences = len(lacking) + len(added)
+                if differences <= reach and not any(VERSION.search(w) for w in lacking + added):
+                    found[begin + first, begin + end, wording.license_id] = size - differences, wording, lacking, added
+        taken, chosen = set(), []
+        for (first, end, _), match in sorted(found.items(), key=lambda f: (-f[1][0], f[0])):
+            if taken.isdisjoint(range(first, end)):
+                taken.update(range(first, end))
+                chosen.append((first, end, *match))
+        if not chosen:
+            return []
+        starts = [m.start() for m in WORD.finditer(text)]
+        line, seen, out = 1, 0, []
+        for first, end, _, wording, lacking, added in sorted(chosen, key=lambda c: c[:2]):
+            line, seen = line + text.count("\n", seen, starts[first]), starts[first]
+            data = " ".join(words[first:end]).encode()
+            out.append({"license": wording.license_id, "line": line, "lacking": lacking, "added": added,
+                        "reduction": 1 - len(wording.primed.compress(data)) / len(self.alone.compress(data))})
+        return out
 
 
 def scan_licenses(documents: DataFrame, wordings: dict[str, list[str]] = WORDINGS) -> DataFrame:
     """License notices of every document.
 
-    Reads ``doc_id`` and ``text``; every line of the whole text is a block.  Returns per
-    row ``doc_id``, ``licenses`` (distinct ids in order, empty if there is none) and
-    ``notices``: license, line from 1, size reduction, and the words that the line lacks
+    Reads ``doc_id`` and ``text``.  A notice may stand alone, inside a longer line or
+    paragraph, or run over several lines.  Returns per row ``doc_id``, ``licenses``
+    (distinct ids in order, empty if there is none) and ``notices``: license, line from 1
+    on which it begins, size reduction by knowing the wording, and the words that it lacks
     or adds against the usual wording.  Another version number is another license.
     Null and empty texts have no notice.
     """
@@ -109,15 +161,7 @@ def scan_licenses(documents: DataFrame, wordings: dict[str, list[str]] = WORDING
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(wordings)
         for chunk in text_chunks(batches):
-            notices = []
-            for text in chunk.column("text").to_pylist():
-                found = []
-                if text and HINT.search(text):
-                    for number, line in enumerate(text.split("\n"), 1):
-                        notice = scanner.match(line) if HINT.search(line) else None
-                        if notice:
-                            found.append(notice | {"line": number})
-                notices.append(found)
+            notices = [scanner.notices(text or "") for text in chunk.column("text").to_pylist()]
             yield pa.record_batch([chunk.column("doc_id"), pa.array(notices, NOTICE)], ["doc_id", "notices"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()

@@ -162,3 +162,17 @@ def test_license_notices(spark):
     found = by_id(license_scan.scan_licenses(table))
     assert [found[i].licenses for i in range(7)] == [["MIT"], ["Apache-2.0"], [], [], [], [], ["GPL-3.0"]]
     assert found[6].notices[0].lacking == ["general"] and found[0].notices[0].line == 2
+
+
+def test_license_notices_inside_paragraphs_and_over_several_lines(spark):
+    # made-up source headers and paragraphs
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided "
+           "that the\n# following conditions are met:\n")
+    prose = " ".join(f"word{i}" for i in range(200))
+    texts = ["Title\n" + bsd, f"{prose} Released under the MIT License. {prose}",
+             "Released under the MIT License. Licensed under the Apache License, Version 2.0.",
+             f"{prose}\n{prose} This work is licensed under the\nGNU Public License, version 3. {prose}",
+             "Redistribution and use in source and binary forms is a topic of this text."]
+    found = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].licenses for i in range(5)] == [["BSD-3-Clause"], ["MIT"], ["MIT", "Apache-2.0"], ["GPL-3.0"], []]
+    assert [(n.line, n.lacking, n.added) for i in (0, 3) for n in found[i].notices] == [(2, [], []), (2, ["general"], [])]
