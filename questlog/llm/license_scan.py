@@ -50,8 +50,6 @@ WORDINGS = {
     ],
 }
 
-# Every wording holds one of these, so other texts need no search.
-HINT = re.compile("licen[sc]e|permission|redistribution|free software", re.IGNORECASE)
 MAX_DIFFERENCE = 0.15      # words lacking or added, per word of the wording
 WORD = re.compile(r"[\w.+-]*\w")
 VERSION = re.compile(r"\d")
@@ -95,6 +93,8 @@ class Wording:
         self.reach = int(MAX_DIFFERENCE * len(self.words))
         cuts = [len(self.words) * k // (self.reach + 1) for k in range(self.reach + 2)]
         self.pieces = [(a, f" {' '.join(self.words[a:b])} ") for a, b in zip(cuts, cuts[1:])]
+        # the longest word of every piece: a text without any of them has no notice
+        self.hints = {max(self.words[a:b], key=len) for a, b in zip(cuts, cuts[1:]) if a < b}
         known = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.primed = zstandard.ZstdCompressor(level=3, dict_data=known)
 
@@ -114,12 +114,13 @@ class Scanner:
     def __init__(self, wordings: dict[str, list[str]]):
         self.alone = zstandard.ZstdCompressor(level=3)
         self.known = [Wording(license_id, text) for license_id, texts in wordings.items() for text in texts]
+        self.hints = sorted(set().union(*(wording.hints for wording in self.known)))
 
     def notices(self, text: str) -> list[dict]:
         """All notices of a text in order; of those that overlap, the one that agrees in most words."""
-        if not HINT.search(text):
-            return []
         text = text.lower()
+        if not any(hint in text for hint in self.hints):
+            return []
         words = WORD.findall(text)
         joined, found = f" {' '.join(words)} ", {}
         for wording in self.known:

@@ -176,3 +176,13 @@ def test_license_notices_inside_paragraphs_and_over_several_lines(spark):
     found = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert [found[i].licenses for i in range(5)] == [["BSD-3-Clause"], ["MIT"], ["MIT", "Apache-2.0"], ["GPL-3.0"], []]
     assert [(n.line, n.lacking, n.added) for i in (0, 3) for n in found[i].notices] == [(2, [], []), (2, ["general"], [])]
+
+
+def test_license_wordings_of_the_caller(spark):
+    # made-up wordings: one without any usual license word, and many that are nearly alike
+    family = {f"Open-{i}": [f"Shared under the terms of the open data agreement, edition {i}."] for i in range(1, 8)}
+    wordings = family | {"Public-Domain": ["The author dedicates this work to the public domain."]}
+    texts = ["The author dedicates this work to the public domain."] + [texts[0] for texts in family.values()]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(license_scan.scan_licenses(table, wordings))
+    assert [found[i].licenses for i in range(8)] == [["Public-Domain"]] + [[name] for name in family]
