@@ -26,6 +26,22 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(401, 406)) and len(found) == 406
 
 
+def test_pairs_beside_a_large_group_keep_their_links(spark):
+    # made-up vectors: half of them near copies of one, the others in pairs that are only just linked
+    draw = np.random.default_rng(6)
+    unit = embedding_links.unit
+    group = unit(draw.normal(size=16) + draw.normal(size=(1500, 16)) * 0.02)
+    first = unit(draw.normal(size=(750, 16)))
+    aside = draw.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(1, keepdims=True) * first)
+    x = np.concatenate([group, first, 0.955 * first + np.sqrt(1 - 0.955 ** 2) * aside])
+    found = {r.vec_id: r.n_links for r in embedding_links.link_vectors(
+        spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).collect()}
+    expected = (x @ x.T >= 0.95).sum(1) - 1
+    assert np.mean([found[i] == expected[i] for i in range(1500, 3000)]) > 0.995
+    assert all(found[i] == found[i + 750] for i in range(1500, 2250) if expected[i] == expected[i + 750] == 1)
+
+
 def test_archived_pages_come_back(spark):
     pages = [(i, f"http://example.com/ä {i}", "<p>" + "same text " * 20 if i % 3 == 0 else f"<p>{i}é" * (i % 50)) for i in range(90)]
     pages += [(90, None, None), (91, "http://example.com/\r\nx", "")]
