@@ -3,8 +3,8 @@
 Fixed cutoffs suit one source and fail another: a code forum has more symbols
 than a novel.  Here every measure of a text is sketched per language and source
 (KLL quantile sketches, which merge), and a document fails where a measure lies
-far outside the middle half of its own group.  A group with few documents takes
-the merged sketch of its language, or of all documents.
+far outside the middle half of its own group.  To every group its language adds the
+weight of a few documents, which steadies small groups and fades in large ones.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ SYMBOLS = "[^#*$%&|<>]+"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_GROUP = 200        # documents of a group that has thresholds of its own
+PRIOR = 30             # documents that a language counts as in each of its groups
+POINTS = 100           # quantiles that stand for a sketch where sketches are weighed
 FENCE = 3.0            # spreads beyond the middle half that are still accepted
 SKETCH_SIZE = 1024
 
@@ -68,6 +69,20 @@ def text_measures(documents: DataFrame) -> DataFrame:
     return counted.withColumn("n_repeat_words", repeats.cast("long")).drop("windows")
 
 
+def _points(sketch: Column, weight: Column) -> Column:
+    """Even quantiles of a sketch, each with its part of the weight."""
+    ranks = F.array(*[F.lit((k + 0.5) / POINTS) for k in range(POINTS)])
+    return F.transform(F.kll_sketch_get_quantile_double(sketch, ranks), lambda v: F.struct(
+        v.alias("value"), (weight / POINTS).cast("double").alias("weight")))
+
+
+def _quantile(points: Column, reach: Column) -> Column:
+    """The value at which the summed weight of ordered points reaches the given one."""
+    start = F.struct(F.lit(0.0).alias("weight"), F.lit(None).cast("double").alias("value"))
+    return F.aggregate(points, start, lambda done, p: F.when(done["weight"] >= reach, done).otherwise(
+        F.struct((done["weight"] + p["weight"]).alias("weight"), p["value"].alias("value"))))["value"]
+
+
 def group_thresholds(measured: DataFrame) -> DataFrame:
     """Accepted range of every measure per language and source."""
     rates = {name: F.round(F.expr(rate), 3) for name, (rate, _) in MEASURES.items()}
@@ -84,15 +99,18 @@ def group_thresholds(measured: DataFrame) -> DataFrame:
     own, lang = packed(sketches, "own", "lang", "source"), packed(by_lang, "in_lang", "lang").alias("l")
     levels = own.alias("o").join(lang, F.col("o.lang").eqNullSafe(F.col("l.lang"))).crossJoin(
         F.broadcast(packed(overall, "in_all")))
-    chosen = (F.when(F.col("own.n") >= MIN_GROUP, F.col("own"))
-              .when(F.col("in_lang.n") >= MIN_GROUP, F.col("in_lang")).otherwise(F.col("in_all")))
-    levels = levels.select("o.lang", "o.source", chosen.alias("g"))
+    # a language with few documents shares its weight with all documents in the same way
+    in_lang = PRIOR * F.col("in_lang.n") / (F.col("in_lang.n") + PRIOR)
+    weights = {"own": F.col("own.n"), "in_lang": in_lang, "in_all": PRIOR - in_lang}
+    mixed = levels.select("o.lang", "o.source", (F.col("own.n") + PRIOR).alias("weight"), *[
+        F.array_sort(F.concat(*[_points(F.col(f"{level}.{name}"), w) for level, w in weights.items()])).alias(name)
+        for name in MEASURES])
     bounds = []
     for name, (_, least) in MEASURES.items():
-        q1, q3 = (F.kll_sketch_get_quantile_double(f"g.{name}", F.lit(q)) for q in (0.25, 0.75))
+        q1, q3 = (_quantile(F.col(name), q * F.col("weight")) for q in (0.25, 0.75))
         spread = FENCE * F.greatest(q3 - q1, F.lit(least))
         bounds += [(q1 - spread).alias(f"{name}_from"), (q3 + spread).alias(f"{name}_to")]
-    return levels.select("lang", "source", *bounds)
+    return mixed.select("lang", "source", *bounds)
 
 
 def _accepted() -> Column:

@@ -93,6 +93,14 @@ def test_thresholds_follow_the_source(spark):
     assert [i for i, r in found.items() if not r.kept] == [300]
 
 
+def test_small_sources_have_thresholds_of_their_own(spark):
+    # made-up sources: a small one full of symbols beside a large one of prose, and a single odd text
+    sources = ["prose"] * 1000 + ["code"] * 40 + ["other"]
+    rows = [(i, " ".join(f"w{1000 + i}-{k}" + ("#" if i >= 1000 else "") for k in range(60)), "en", s) for i, s in enumerate(sources)]
+    found = by_id(quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert [i for i, r in found.items() if not r.kept] == [1040]
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "w " * (i % 90), None if i % 4 == 3 else f"s{i % 4}") for i in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
