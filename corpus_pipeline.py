@@ -21,10 +21,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    groups = jaccard_join.jaccard_components(docs)
-    copies = Scratch(spark, "near-copies").stage(groups.where("doc_id != component_id").select("doc_id"), "ids")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of every group of near-duplicates.
+
+    Rows that repeat an id with the same text count as one document.  Documents without
+    an id are compared like all others and come last in their group.
+    """
+    scratch = Scratch(spark, "near-copies")
+    key = source_mix.document_key(docs)
+    groups = jaccard_join.jaccard_components(docs.select(key.alias("doc_id"), "text"))
+    copies = scratch.stage(groups.where("doc_id != component_id").select(F.col("doc_id").alias("key")), "ids")
+    kept = docs.withColumn("key", key).join(copies, "key", "left_anti")
+    repeated = scratch.stage(docs.groupBy(key.alias("key")).count().where("count > 1").select("key"), "repeated")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "key", "left_semi").dropDuplicates(["key", "text"])
+        kept = kept.join(repeated, "key", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,18 +123,27 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
+def document_key(documents: DataFrame) -> Column:
+    """The id of a document, or for one without an id a high number made from its text."""
+    kind = documents.schema["doc_id"].dataType
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return F.coalesce("doc_id", made.cast(kind))
+
+
 def take_documents(documents: DataFrame, budget: float = BUDGET, seed: int = SEED) -> DataFrame:
     """The mix as rows: each document as often as its taken words cover it.
 
     Returns the columns of ``documents``; rows appear up to twice or not at all.  A part
     of a document counts as a whole one with that chance, by a seeded hash of its id,
-    so every source stays near its target.  Documents without words are left out.
+    so every source stays near its target.  Documents without an id are told apart by
+    their text.  Documents without words are left out.
     """
+    keyed = documents.withColumn("mix_key", document_key(documents))
     mixed = Scratch(documents.sparkSession, "mix-repeats").stage(
-        mix_sources(documents, budget, seed).where("taken > 0").groupBy("doc_id").agg(
+        mix_sources(keyed.withColumn("doc_id", F.col("mix_key")), budget, seed).where("taken > 0").groupBy("doc_id").agg(
             F.max(F.col("taken") / F.col("size")).alias("part")), "parts")
     chance = F.pmod(F.xxhash64(F.lit(seed), F.lit("repeat"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    repeats = mixed.select("doc_id", F.floor(F.col("part") + chance).cast("int").alias("mix_repeats")).where("mix_repeats > 0")
+    repeats = mixed.select(F.col("doc_id").alias("mix_key"), F.floor(F.col("part") + chance).cast("int").alias("mix_repeats")).where("mix_repeats > 0")
     # merged, not broadcast: the list of documents grows with the corpus
-    return documents.join(repeats.hint("merge"), "doc_id").withColumn(
+    return keyed.join(repeats.hint("merge"), "mix_key").withColumn(
         "mix_repeat", F.explode(F.sequence(F.lit(1), "mix_repeats"))).select(*documents.columns)
