@@ -15,8 +15,11 @@ from questlog.llm.staging import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scored = quality_classifier.score_quality(docs, quality_classifier.train_on_tables(spark, sf_dir))
+    """Drop documents that the quality classifier rejects; without labels to learn from, none."""
+    model = quality_classifier.train_on_tables(spark, sf_dir)
+    if model is None:
+        return docs
+    scored = quality_classifier.score_quality(docs, model)
     return scored.where(F.col("score") >= quality_classifier.KEEP_SCORE).select(*docs.columns)
 
 

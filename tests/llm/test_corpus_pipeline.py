@@ -13,3 +13,10 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     assert found == [(0, texts[0]), (1, texts[1]), (3, texts[2]), (3, texts[3]), (None, texts[4]), (None, texts[5])]
     mixed = corpus_pipeline.mix_by_source(spark, kept, "")
     assert {(r.doc_id, r.text) for r in mixed.collect()} == set(found)
+
+
+def test_all_documents_stay_without_labels(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, documents, str(tmp_path)).count() == documents.count()
