@@ -93,7 +93,7 @@ def _band_signatures(values: np.ndarray, first: np.ndarray, sets: np.ndarray,
                      band: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the given sets within one size band."""
     sizes, largest = first[sets + 1] - first[sets], (2 << band) - 1
-    partner = np.where(sizes > largest, largest, np.minimum(sizes * 5 // 4, largest))
+    partner = np.where(sizes > largest, largest, sizes * 5 // 4)
     differ = (sizes + partner) // 9
     shingles = values[np.repeat(first[sets], sizes) + ranges(sizes)]
     owner = np.repeat(np.arange(len(sets)), sizes)

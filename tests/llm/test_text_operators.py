@@ -51,6 +51,12 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark, documents):
     assert jaccard_join.jaccard_components(table.limit(0)).count() == 0
 
 
+def test_largest_sets_of_a_band_keep_signatures_for_larger_partners():
+    # 127 shingles inside 158 differ in 31, so one more signature is needed
+    values = np.sort(np.random.default_rng(3).integers(0, 1 << jaccard_join.HASH_BITS, 127).astype(np.uint64))
+    assert len(jaccard_join.signatures(values, np.array([0, 127]))[0]) >= 32
+
+
 def test_repeated_passages_equal_a_walk_over_all_windows(spark, documents):
     seen, expected = {}, {}
     for row in sorted(documents.collect()):
