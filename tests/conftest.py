@@ -11,10 +11,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from questlog.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", shuffle_partitions=8)

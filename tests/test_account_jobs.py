@@ -1,6 +1,6 @@
 """Jobs that read signups and logins only give what the replay of the whole log gives."""
 
-from conftest import data_dir
+from game_data import data_dir
 from questlog.operators.replay import Replay
 from questlog.operators.requests import prepared_requests
 from questlog.plans import request_jobs

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_dir
+from game_data import data_dir
 from questlog.cli import main
 
 

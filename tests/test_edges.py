@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import data_dir
+from game_data import data_dir
 from pyspark.sql import functions as F
 
 from questlog.functions import clock, payload

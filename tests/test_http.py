@@ -8,7 +8,7 @@ import urllib.parse
 
 import pytest
 
-from conftest import data_dir
+from game_data import data_dir
 from questlog.operators.requests import prepared_requests
 
 from pyspark.sql import functions as F

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from conftest import data_dir
+from game_data import data_dir
 from questlog.plans import request_jobs, store_jobs, topic_jobs
 
 CASES = [

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from game_data import data_dir
 from questlog.functions import payload
 from questlog.operators import topic
 

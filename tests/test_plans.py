@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from game_data import data_dir
 from questlog.operators import topic
 from questlog.plans import topic_jobs
 

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 import sequential_model
-from conftest import data_dir
+from game_data import data_dir
 from questlog.operators.requests import prepared_requests
 from questlog.operators.replay import Replay
 

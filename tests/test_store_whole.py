@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from game_data import data_dir
 from questlog.plans import store_jobs
 
 AS_OF = dt.datetime(2026, 6, 29)

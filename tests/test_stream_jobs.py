@@ -1,6 +1,6 @@
 """Stream landing jobs against their batch equivalents and exact round trips."""
 
-from conftest import data_dir
+from game_data import data_dir
 from questlog.plans import topic_jobs
 
 

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from game_data import data_dir
 from questlog.operators.requests import prepared_requests
 from questlog.operators.replay import Replay
 from questlog.streaming import stateful
