@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,10 +30,10 @@ from questlog.llm.staging import Scratch
 from questlog.llm.words import ranges, text_chunks
 
 ID_BITS = 23                    # of a token id: at most seven digits; two ids and a row of a chunk fit in 63 bits
-CHUNK_ROWS = 4096
+CHUNK_BYTES, CHUNK_ROWS = 1 << 19, 4096
 PROBE = 64                      # bytes of ends compared first
 WIDE_GROUP = 4096               # links, above which a group's repeated ids are counted first
-KNOWN_WORDS = 1 << 18           # kept with their ids between chunks of texts
+KNOWN_WORDS = 1 << 17           # kept with their ids between chunks of texts
 FREQUENT_PAIRS = 1 << 20        # at most so many pair counts are sent to every executor
 
 # How byte-level vocabularies split a text before merging, and the bytes they print as themselves.
@@ -62,9 +63,9 @@ class ByteLevelTokenizer:
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.lengths[list(ranks.values())] = list(map(len, ranks))
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of a space and each text.  Every byte has a token, so they always restore it."""
-        return [self.encoding.encode_ordinary(" " + text) for text in texts]
+        return (self.encoding.encode_to_numpy(" " + text).astype(np.int64) for text in texts)
 
 
 class PieceTokenizer:
@@ -87,7 +88,7 @@ class PieceTokenizer:
         words = text.split(" ")
         return words if "" not in words else self.CUT.split(text)
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text; none where they do not restore a space and the text."""
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
@@ -95,9 +96,10 @@ class PieceTokenizer:
         new = list(set(chain.from_iterable(cut)) - self.known.keys())
         for word, ids in zip(new, self.model.encode(new, num_threads=1)):
             restored = b"".join(map(self.bytes.__getitem__, ids)) == b" " + word.encode()
-            self.known[word] = ids if restored else None
-        found = (list(map(self.known.__getitem__, words)) for words in cut)
-        return [[] if None in ids else list(chain.from_iterable(ids)) for ids in found]
+            self.known[word] = array("i", ids).tobytes() if restored else None
+        for words in cut:
+            ids = list(map(self.known.__getitem__, words))
+            yield np.frombuffer(b"" if None in ids else b"".join(ids), np.int32).astype(np.int64)
 
 
 def group_stops(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,14 +182,13 @@ def align_documents(documents: DataFrame, byte_level_file: str, piece_file: str,
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer_a, tokenizer_b = ByteLevelTokenizer(files[0]), PieceTokenizer(files[1])
         digits = digits_of(max(len(tokenizer_a.lengths), len(tokenizer_b.lengths)))
-        for batch in text_chunks(batches, text, max_rows=CHUNK_ROWS):
+        for batch in text_chunks(batches, text, CHUNK_BYTES, CHUNK_ROWS):
             counts, groups = np.zeros((4, batch.num_rows), np.int64), [""] * batch.num_rows
             pairs, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             texts = batch.column(text).fill_null("").to_pylist()
-            for row, *both in zip(range(len(texts)), tokenizer_a.encode_all(texts), tokenizer_b.encode_all(texts)):
-                if not texts[row] or not both[1]:
+            for row, a, b in zip(range(len(texts)), tokenizer_a.encode_all(texts), tokenizer_b.encode_all(texts)):
+                if not texts[row] or not len(b):
                     continue
-                a, b = (np.array(ids, np.int64) for ids in both)
                 stops = group_stops(tokenizer_a.lengths[a].cumsum(), tokenizer_b.lengths[b].cumsum())
                 linked, often = group_links(a, b, *stops)
                 counts[:, row] = len(a), len(b), len(stops[0]), often.sum()
