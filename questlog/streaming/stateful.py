@@ -1,42 +1,34 @@
 """Streaming replay of the request log: decisions and player state kept current as requests arrive.
 
-The rules need two state keys (session id -> owner, username -> profile), so
-the state lives in two tables rather than in one keyed state store.  Each
-micro-batch:
-
-1. drops request ids already seen (``dropDuplicates`` on the stream keeps the
-   seen ids in the checkpointed state store);
-2. replays the batch with ``operators.replay.Replay`` seeded with the state
-   committed by the previous batch.  A request older in ``(ts, request_id)``
-   than the last one applied for its user is decided ``late`` and changes
-   nothing;
-3. writes the decisions as partition ``batch_id=N`` of the decisions table and
-   the new state as version ``N`` of the state tables, then records ``N`` in a
-   small commit table.
-
-Every write of batch N replaces only batch N's outputs, so a batch re-run after
-a failure or restart is idempotent, and the Parquet checkpoint of the stream
-resumes from the first uncommitted batch.  The last two versions of the state are
-kept; a running stream removes the older ones that it wrote.
+Requests that need state pass the keyed steps of ``streaming.players``; all others are
+decided from their own columns.  Decisions are appended by Spark's file sink, each once
+across restarts, and the players are read from the stream's state store.
 """
 
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from questlog.functions import clock
+from questlog.functions import clock, http
+from questlog.operators import replay
 from questlog.operators import requests as req_ops
-from questlog.operators.replay import SESSION_STATE_COLUMNS, USER_STATE_COLUMNS, PriorState, Replay
-from questlog.session import remove_folder
+from questlog.streaming.players import FIELDS, REQUEST, Names, Players, Sessions
 
 REQUEST_SCHEMA = (
     "request_id bigint, ts timestamp_ntz, url string, headers map<string,string>, issued_session_id string"
 )
+SPREAD = 1000
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def request_file_source(spark: SparkSession, folder: str, file_filter: str | None = None,
@@ -50,105 +42,99 @@ def request_file_source(spark: SparkSession, folder: str, file_filter: str | Non
     return reader.parquet(folder)
 
 
-class RequestStateStore:
-    """Folder layout of the stream's outputs: decisions, versioned state and commits."""
-
-    def __init__(self, base: str):
-        self.base = base
-        self.decisions = os.path.join(base, "decisions")
-        self.commits = os.path.join(base, "commits")
-
-    def version_path(self, version: int) -> str:
-        return os.path.join(self.base, "state", f"v={version}")
-
-    def users_path(self, version: int) -> str:
-        return os.path.join(self.version_path(version), "users")
-
-    def sessions_path(self, version: int) -> str:
-        return os.path.join(self.version_path(version), "sessions")
-
-    def last_committed(self, spark: SparkSession, before: int) -> int | None:
-        """The newest committed batch id smaller than ``before`` (the commit table is tiny)."""
-        try:
-            c = spark.read.parquet(self.commits)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        row = c.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()
-        return row[0] if row else None
-
-    def state(self, spark: SparkSession, version: int | None) -> PriorState | None:
-        if version is None:
-            return None
-        return PriorState(users=spark.read.parquet(self.users_path(version)),
-                          sessions=spark.read.parquet(self.sessions_path(version)))
-
-    def latest_state(self, spark: SparkSession) -> PriorState | None:
-        return self.state(spark, self.last_committed(spark, 1 << 62))
-
-
-def _process_batch(store: RequestStateStore, idle_rule: str):
-    written: list[int] = []         # state versions of this run that still exist
-
-    def decide(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = store.state(spark, store.last_committed(spark, batch_id))
-        r = Replay(req_ops.parse_requests(batch), idle_rule, prior=prior)
-        try:
-            decisions = r.decisions.select("request_id", "ts", "action", "username", "outcome")
-            decisions.write.mode("overwrite").parquet(os.path.join(store.decisions, f"batch_id={batch_id}"))
-            state = r.state
-            state.users.select(*USER_STATE_COLUMNS).write.mode("overwrite").parquet(store.users_path(batch_id))
-            state.sessions.select(*SESSION_STATE_COLUMNS).write.mode("overwrite").parquet(store.sessions_path(batch_id))
-        finally:
-            r.release()
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(store.commits)
-        written.append(batch_id)
-        while len(written) > 2:
-            remove_folder(spark, store.version_path(written.pop(0)))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # Streams plan without adaptive execution; the replay inside needs it to split skewed joins.
-        conf = batch.sparkSession.conf
-        adaptive = conf.get("spark.sql.adaptive.enabled")
-        conf.set("spark.sql.adaptive.enabled", "true")
-        try:
-            decide(batch, batch_id)
-        finally:
-            conf.set("spark.sql.adaptive.enabled", adaptive)
-
-    return process
+def decided_requests(requests: DataFrame, idle_rule: str = clock.ELAPSED, catalog=http.CATALOG_ITEMS) -> DataFrame:
+    """One decision per streamed request id: request_id, ts, action, username, outcome."""
+    # the partition number keeps filters on parsed fields behind the parsing, which they would repeat
+    parsed = req_ops.parse_requests(requests).withColumn("part", F.spark_partition_id())
+    signs_in = F.col("action").isin(http.SIGNUP, http.LOGIN)
+    complete = F.col("q_username").isNotNull() & F.col("q_password").isNotNull()
+    in_session = F.col("action").isin(http.BUY, http.JOIN_GUILD) & F.col("session_id").isNotNull()
+    missing = (F.when(signs_in & F.col("q_username").isNull(), replay.MISSING_USERNAME)
+               .when(signs_in, replay.MISSING_PASSWORD)
+               .when(F.col("action").isin(http.BUY, http.JOIN_GUILD), replay.NO_SESSION)
+               .when(F.col("action") == http.NOT_FOUND, replay.NOT_FOUND).otherwise(replay.OK))
+    stateful = (signs_in & complete) | in_session
+    at = F.timestamp_diff("MICROSECOND", clock.zoneless_epoch(), F.col("ts"))
+    # a signup's session id is the one it is granted, not the one it sends
+    session = F.when(F.col("action") == http.SIGNUP, F.col("issued_session_id")).otherwise(F.col("session_id"))
+    columns = {"at": at, "username": F.when(signs_in, F.col("q_username")), "password": F.col("q_password"), "session_id": session,
+               "valid": F.coalesce(http.is_catalog_item("param", catalog), F.lit(False)),
+               "outcome": F.when(~stateful, missing)}
+
+    def taken(condition) -> DataFrame:
+        # every kind of request drops its own logged copies, so no id is kept twice
+        rows = parsed.where(condition & (F.col("part") >= 0)).select(*(columns.get(name, F.col(name)).alias(name) for name in FIELDS))
+        return rows.dropDuplicates(["request_id"])
+
+    def keyed(rows: DataFrame, key, processor) -> DataFrame:
+        # rows without a key are spread instead of forming one large group
+        alone = F.when(key.isNull(), F.col("request_id") % SPREAD)
+        groups = rows.withColumns({"key": key, "alone": alone}).groupBy("key", "alone")
+        return groups.transformWithState(processor, REQUEST, "append", "none")
+
+    signups = keyed(taken((F.col("action") == http.SIGNUP) & complete), F.col("username"), Names())
+    granted = F.when((F.col("action") != http.SIGNUP) | (F.col("outcome") == replay.OK), F.col("session_id"))
+    owned = keyed(signups.union(taken(in_session)), granted, Sessions())
+    logins = taken((F.col("action") == http.LOGIN) & complete)
+    decided = keyed(owned.union(logins), F.col("username"), Players(idle_rule)).union(taken(~stateful))
+    return decided.select("request_id", F.timestamp_add("MICROSECOND", F.col("at"), clock.zoneless_epoch()).alias("ts"),
+                          "action", "username", "outcome")
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """SQL settings for the duration of a block; a stream keeps those it was started with."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def decisions_path(base: str) -> str:
+    return os.path.join(base, "decisions")
 
 
 def start_request_stream(requests_stream: DataFrame, base: str, checkpoint: str,
                          idle_rule: str = clock.ELAPSED, available_now: bool = True,
                          processing_time: str = "10 seconds",
                          state_partitions: int | None = None) -> StreamingQuery:
-    """Start deciding streamed requests into the tables under ``base``.
+    """Start deciding streamed requests into the decisions table under ``base``.
 
-    The seen-id state of the dedup step is split into ``state_partitions``
-    (default: twice the cluster's cores).  Spark fixes that number in the
-    checkpoint at the first start, so it is applied only while starting.
+    The state is split into ``state_partitions`` (default: the cluster's cores).  Spark
+    fixes that number in the checkpoint at the first start.
     """
     spark = requests_stream.sparkSession
-    unique = requests_stream.dropDuplicates(["request_id"])
-    store = RequestStateStore(base)
-    writer = unique.writeStream.foreachBatch(_process_batch(store, idle_rule)).option(
-        "checkpointLocation", checkpoint).queryName("decide_requests")
+    writer = (decided_requests(requests_stream, idle_rule).writeStream.format("parquet").outputMode("append")
+              .option("path", decisions_path(base)).option("checkpointLocation", checkpoint).queryName("decide_requests"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    partitions = state_partitions or 2 * spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with _settings(spark, {**STATE_STORE, "spark.sql.shuffle.partitions": str(partitions)}):
         return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_decisions(spark: SparkSession, base: str) -> DataFrame:
     """The decisions table: one row per decided request of the committed batches."""
-    store = RequestStateStore(base)
-    committed = spark.read.parquet(store.commits)
-    return spark.read.parquet(store.decisions).join(committed, "batch_id", "left_semi").select(
-        "request_id", "ts", "action", "username", "outcome")
+    return spark.read.parquet(decisions_path(base))
+
+
+def read_players(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every player after the last committed batch, from the stream's state store.
+
+    username, password, clock_sec (last accepted action, whole seconds), last_active,
+    inventory (accepted purchases in order) and guild.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    operator = operators.where(F.col("operatorProperties").contains('"inventory"')).agg(F.max("operatorId")).first()[0]
+    state = (spark.read.format("statestore").option("operatorId", operator).option("stateVarName", name).load(checkpoint)
+             for name in ("player", "inventory"))
+    players, items = (part.withColumn("username", F.col("key.key")).drop("key") for part in state)
+    items = items.groupBy("username").agg(F.array_sort(F.collect_list("list_element")).alias("bought"))
+    none = F.array().cast("array<string>")
+    return players.join(items, "username", "left").select(
+        "username", "value.password", F.col("value.clock").alias("clock_sec"),
+        F.timestamp_add("MICROSECOND", F.col("value.active_at"), clock.zoneless_epoch()).alias("last_active"),
+        F.coalesce(F.col("bought.item"), none).alias("inventory"), "value.guild")
