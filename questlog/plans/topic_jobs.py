@@ -14,7 +14,7 @@ from questlog.operators import catalog, landed, topic
 from questlog.session import prepare, work_folder
 from questlog.sources import tables
 from questlog.streaming import extract_jobs
-from questlog.streaming.progress import progress_table
+from questlog.streaming.progress import ProgressTable
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -149,8 +149,9 @@ def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "events-buy")
     ckpt = work_folder(spark, "events-buy-checkpoint")
     src = extract_jobs.record_file_source(spark, tables.stream_path(folder, tables.EVENT_RECORDS))
-    q = extract_jobs.land_until_caught_up(src, topic.BUY, out, ckpt)
-    return progress_table(spark, q)
+    with ProgressTable(spark, work_folder(spark, "stream-progress")) as progress:
+        query = extract_jobs.land_until_caught_up(src, topic.BUY, out, ckpt)
+    return progress.read(query)
 
 
 def _landed_family(spark: SparkSession, folder: str, family: topic.EventFamily, **job) -> DataFrame:
