@@ -11,13 +11,13 @@ from __future__ import annotations
 import argparse
 
 from questlog.operators import topic
-from questlog.plans import request_jobs, store_jobs, stream_jobs, topic_jobs
+from questlog.plans import cohort_jobs, event_jobs, history_jobs, request_jobs, store_jobs, stream_jobs, topic_jobs
 from pyspark.sql import SparkSession
 
 from questlog.session import build_session, prepare
 from questlog.streaming import extract_jobs, stateful
 
-JOB_MODULES = (topic_jobs, request_jobs, store_jobs, stream_jobs)
+JOB_MODULES = (topic_jobs, event_jobs, request_jobs, cohort_jobs, history_jobs, store_jobs, stream_jobs)
 
 
 def find_job(name: str):
