@@ -286,7 +286,8 @@ class Replay:
         rows = start_rows.unionByName(owned_rows)
 
         rows = rows.withColumn("_bucket", F.floor(F.col("sec") / F.lit(self.bucket_seconds)))
-        return self._segment(rows)
+        # both the segments and the rows judged by them read this
+        return self._stage(self._segment(rows))
 
     def _segment(self, rows: DataFrame) -> DataFrame:
         """Add prev and seg_start to per-player rows in one pass over the rows.
@@ -380,14 +381,8 @@ class Replay:
         ))
 
     def with_idle_rule(self, idle_rule: str) -> "Replay":
-        """The same log under another idle rule, sharing every rule-independent stage.
-
-        The segmented timeline is written once here, so both replays read it
-        instead of segmenting the log twice.
-        """
-        if "timeline" not in self.__dict__:
-            self.__dict__["segmented"] = self._stage(self.segmented)
-            self.__dict__.pop("segments", None)
+        """The same log under another idle rule, sharing every rule-independent stage."""
+        self.segments       # segmented once for both
         other = Replay(self.requests, idle_rule, self.prior, self.bucket_seconds, self.catalog,
                        stage=self.stage, stage_input=False)
         other.staged = self.staged
@@ -515,7 +510,7 @@ class Replay:
 
         username, password, clock_sec (last accepted action, whole seconds),
         last_active (its ts), inventory (accepted buys in order), guild (last
-        accepted join), signup position and last applied request position.
+        accepted join) and signup position.
         """
         acts = self.accepted_actions
         per_user = acts.groupBy("username").agg(
@@ -526,8 +521,6 @@ class Replay:
             F.max_by(F.col("guild_name"), F.when(F.col("action") == http.JOIN_GUILD, F.struct("ts", "request_id")))
             .alias("n_guild"),
         )
-        applied = self.decisions.where(F.col("username").isNotNull() & (F.col("outcome") != LATE)).groupBy(
-            "username").agg(F.max(F.struct("ts", "request_id")).alias("n_last"))
         new_items = F.transform(F.coalesce(F.col("n_buys"), F.array()), lambda b: b["item"])
         base = self.accounts
         if self.prior is not None:
@@ -535,32 +528,35 @@ class Replay:
                 "username", "password", "signup_ts", "signup_request_id",
                 F.col("clock_sec").alias("p_clock_sec"), F.col("last_active").alias("p_last_active"),
                 F.col("inventory").alias("p_inventory"), F.col("guild").alias("p_guild"),
-                F.col("last_ts").alias("p_last_ts"), F.col("last_request_id").alias("p_last_request_id"),
             ).unionByName(self.new_accounts.select("username", "password", "signup_ts", "signup_request_id"),
                           allowMissingColumns=True)
         else:
             base = base.select("username", "password", "signup_ts", "signup_request_id")
             for name, typ in [("p_clock_sec", "bigint"), ("p_last_active", "timestamp_ntz"),
-                              ("p_inventory", "array<string>"), ("p_guild", "string"),
-                              ("p_last_ts", "timestamp_ntz"), ("p_last_request_id", "bigint")]:
+                              ("p_inventory", "array<string>"), ("p_guild", "string")]:
                 base = base.withColumn(name, F.lit(None).cast(typ))
-        j = base.join(per_user, "username", "left").join(applied, "username", "left")
-        p_last = F.struct(F.col("p_last_ts").alias("ts"), F.col("p_last_request_id").alias("request_id"))
-        last = F.greatest(F.when(F.col("p_last_ts").isNotNull(), p_last), F.col("n_last"))
-        return j.select(
+        return base.join(per_user, "username", "left").select(
             "username", "password",
             F.greatest("p_clock_sec", "n_clock_sec").alias("clock_sec"),
             F.greatest("p_last_active", "n_last_active").alias("last_active"),
             F.concat(F.coalesce(F.col("p_inventory"), F.array().cast("array<string>")), new_items).alias("inventory"),
             F.coalesce(F.col("n_guild"), F.col("p_guild")).alias("guild"),
-            "signup_ts", "signup_request_id",
-            last["ts"].alias("last_ts"), last["request_id"].alias("last_request_id"),
-        )
+            "signup_ts", "signup_request_id")
 
     @property
     def state(self) -> PriorState:
-        """The state after this log, to seed the replay of the next slice."""
-        return PriorState(users=self.users.select(*USER_STATE_COLUMNS),
+        """The state after this log, to seed the replay of the next slice.
+
+        Adds the position of the last request applied for each user, by which the next slice knows late ones.
+        """
+        applied = self.decisions.where(F.col("username").isNotNull() & (F.col("outcome") != LATE)).select(
+            "username", F.struct("ts", "request_id").alias("last"))
+        if self.prior is not None:
+            applied = applied.union(self.prior.users.select("username", F.struct("last_ts", "last_request_id")))
+        last = applied.groupBy("username").agg(F.max("last").alias("last"))
+        users = self.users.join(last, "username", "left").withColumns(
+            {"last_ts": F.col("last.ts"), "last_request_id": F.col("last.request_id")})
+        return PriorState(users=users.select(*USER_STATE_COLUMNS),
                           sessions=self.sessions.select(*SESSION_STATE_COLUMNS))
 
 
