@@ -57,7 +57,9 @@ def passage_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     length = stops - words.starts[begin]
     at = np.repeat(words.starts[begin], length) + ranges(length)
     kind = KIND[words.data[at]]
-    pairs = np.append(0, kind[:-1]) * KINDS + kind
+    before = np.append(0, kind[:-1])
+    before[length.cumsum() - length] = 0    # a passage does not depend on what stands before it
+    pairs = before * KINDS + kind
     owner = np.repeat(np.arange(len(begin)), length)
     table = np.bincount(owner * KINDS * KINDS + pairs, minlength=len(begin) * KINDS * KINDS)
     out[filled, :KINDS * KINDS] = table.reshape(len(begin), -1) / length[:, None]
