@@ -208,6 +208,14 @@ def compare_cells(index: MultiIndex, kind: np.dtype, width: int):
     return run
 
 
+def links_of_equal_length(vectors: DataFrame, width: int, kind: str) -> DataFrame:
+    """Links of distinct vectors (``first_id``, ``embedding``, ``n``), and pairs that connect them: a, b, links."""
+    index, buckets = fit_index(vectors, width), bucket_count(vectors.sparkSession)
+    columns = "bucket int, cell binary, id binary, n binary, home binary, vector binary"
+    return vectors.mapInArrow(visit_cells(index, width, buckets), columns).groupBy("bucket").applyInArrow(
+        compare_cells(index, np.dtype(np.float64 if kind == "double" else np.float32), width), "a long, b long, links long")
+
+
 def link_vectors(embeddings: DataFrame) -> DataFrame:
     """Links and groups of vectors whose cosine is at least 0.95.
 
@@ -215,29 +223,24 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
     vectors linked directly), ``component_id`` (smallest id reachable by links) and
     ``kept``, true for that vector.  Equal vectors are compared once and count as often
     as they occur.  Vectors that are null, empty or zero, hold a null or non-finite
-    value, or differ in length from the longest of the table link with nothing.
+    value link with nothing, and so do vectors of different lengths.  Each length that
+    occurs has an index of its own, so a table should hold few of them.
     """
     spark = embeddings.sparkSession
     scratch = Scratch(spark, "embedding-links")
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    double = rows.schema["embedding"].dataType.elementType.simpleString() == "double"
-    if not double:
-        rows = rows.withColumn("embedding", F.col("embedding").cast("array<float>"))
-    width = rows.agg(F.max(F.size("embedding"))).first()[0]
-    if not width or width < 2:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
+    kind = "double" if rows.schema["embedding"].dataType.elementType.simpleString() == "double" else "float"
+    rows = rows.withColumn("embedding", F.col("embedding").cast(f"array<{kind}>"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = (F.size("embedding") == width) & finite & F.exists("embedding", lambda v: v != 0)
+    usable = finite & F.exists("embedding", lambda v: v != 0)
     classes = scratch.stage(rows.where("vec_id is not null").where(usable).groupBy("embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("n")), "vectors")
-    if classes.isEmpty():
-        return link_vectors(rows.withColumn("embedding", F.lit(None).cast("array<double>")))
-    index = fit_index(classes, width)
-    columns = "bucket int, cell binary, id binary, n binary, home binary, vector binary"
-    found = classes.mapInArrow(visit_cells(index, width, bucket_count(spark)), columns).groupBy("bucket").applyInArrow(
-        compare_cells(index, np.dtype(np.float64 if double else np.float32), width), "a long, b long, links long")
-    found = scratch.stage(found, "links")
+    found = spark.createDataFrame([], "a long, b long, links long")
+    for (width,) in classes.select(F.size("embedding")).distinct().collect():
+        part = classes.where(F.size("embedding") == width)
+        if width == 1:      # an index needs two halves
+            part = part.withColumn("embedding", F.array_append("embedding", F.lit(0).cast(kind)))
+        found = found.union(scratch.stage(links_of_equal_length(part, max(width, 2), kind), f"links-{width}"))
     counts = found.groupBy(F.col("a").alias("first_id")).agg((F.sum("links") - 1).alias("n_links"))
     parts = connected_components(found.select("a", "b"), scratch).withColumnRenamed("node", "first_id")
     known = classes.join(counts, "first_id").join(parts, "first_id", "left").select(

@@ -26,6 +26,20 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(401, 406)) and len(found) == 406
 
 
+def test_vectors_link_within_their_length(spark):
+    draw = np.random.default_rng(4)
+    rows = []
+    for width in (1, 7, 8):
+        centres = draw.normal(size=(5, width))
+        rows += [(centres[i % 5] * (1 + i)).tolist() for i in range(40)]
+    rows += [draw.normal(size=9).tolist(), [0.0] * 8]
+    found = {r.vec_id: r.n_links for r in embedding_links.link_vectors(
+        spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()}
+    cosine = [[len(a) == len(b) and any(b) and any(a) and np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b) >= 0.95
+               for b in rows] for a in rows]
+    assert [found[i] for i in range(len(rows))] == [max(sum(line) - 1, 0) for line in cosine]
+
+
 def test_pairs_beside_a_large_group_keep_their_links(spark):
     # made-up vectors: half of them near copies of one, the others in pairs that are only just linked
     draw = np.random.default_rng(6)
