@@ -7,6 +7,9 @@ folder and continues from there, so a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,33 @@ from questlog.llm import jaccard_join, quality_classifier, repeated_passages, se
 from questlog.llm.staging import Scratch
 
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def carry_columns(stage: Stage) -> Stage:
+    """Let a stage return any further columns, and ids that are not whole numbers, as they were.
+
+    The operators add columns of their own and compare ids as numbers.  Further columns
+    therefore have other names while a stage works, and other ids are replaced by a hash.
+    """
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {c: f"carried_{i}" for i, c in enumerate(docs.columns) if c not in DOCUMENT_COLUMNS}
+        given = docs.withColumnsRenamed(names)
+        numbered = docs.schema["doc_id"].dataType.typeName() in ("byte", "short", "integer", "long")
+        if not numbered:
+            number = F.when(F.col("doc_id").isNotNull(), F.shiftrightunsigned(F.xxhash64("doc_id"), 2))
+            given = given.withColumn("carried_id", F.col("doc_id")).withColumn("doc_id", number)
+        kept = stage(spark, given, sf_dir)
+        if not numbered:
+            kept = kept.drop("doc_id").withColumnRenamed("carried_id", "doc_id")
+        return kept.withColumnsRenamed({new: old for old, new in names.items()}).select(*docs.columns)
+
+    return run
+
+
+@carry_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; without labels to learn from, none."""
     model = quality_classifier.train_on_tables(spark, sf_dir)
@@ -23,6 +53,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return scored.where(F.col("score") >= quality_classifier.KEEP_SCORE).select(*docs.columns)
 
 
+@carry_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near-duplicates.
 
@@ -41,6 +72,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return kept.select(*docs.columns)
 
 
+@carry_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents of which nothing is left."""
     cut = repeated_passages.remove_repeats(docs)
@@ -51,6 +83,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(*docs.columns)
 
 
+@carry_columns
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights."""
     return source_mix.take_documents(docs)

@@ -20,3 +20,21 @@ def test_all_documents_stay_without_labels(spark, documents, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.keep_good_documents(spark, documents, str(tmp_path)).count() == documents.count()
+
+
+def test_further_columns_and_text_ids_come_through_unchanged(spark, tmp_path):
+    texts = [" ".join(f"t{i}-{k}" for k in range(60)) for i in range(5)]
+    rows = [(f"doc-{i}", t, "s", f"key {i}", [i], i / 7, f"{i} words", i) for i, t in enumerate(texts + texts[:2])]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string, key string, repeats array<int>, score double, "
+                                       "n_words string, carried_1 int")
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(i, "good words here. " * 9 if i % 2 else "@@ 77 ## " * 9) for i in range(40)],
+                          "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    given = {tuple(map(str, row)) for row in rows}
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        if stage is not corpus_pipeline.keep_good_documents:
+            docs = kept
+            found = [tuple(map(str, row)) for row in kept.collect()]
+            assert set(found) <= given and {row[1] for row in found} == set(texts)
