@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from questlog.functions import payload
 
@@ -273,3 +274,50 @@ def union_families(tables: list[DataFrame]) -> DataFrame:
     for t in tables[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
     return out
+
+
+def _json_type(value: Column) -> Column:
+    """string, number, boolean, array or object; NULL for a JSON null."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "VOID", None).when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").otherwise("number"))
+
+
+def _declared_fields(families: tuple[EventFamily, ...]) -> list[tuple[str, str, str, str]]:
+    """(event_type, parent, field, json_type) of everything the families' schemas hold."""
+    json_types = {"string": "string", "struct": "object", "array": "array"}
+    found = []
+    for family in families:
+        for _, key, ddl in family.fields:
+            kind = StructType.fromDDL(f"field {ddl}")["field"].dataType
+            inner = [(key, f.name, f.dataType) for f in kind] if isinstance(kind, StructType) else []
+            found += [(event_type, parent, name, json_types[t.typeName()])
+                      for event_type in family.event_types for parent, name, t in [("", key, kind), *inner]]
+    return found
+
+
+def undeclared_fields(records: DataFrame, families: tuple[EventFamily, ...] = (BUY, GUILD, USER)) -> DataFrame:
+    """Payload fields and types that the landing jobs drop, because no schema of their event type declares them.
+
+    One row per event_type, parent ('' or the declared object that holds the field),
+    field and json_type, with the number of records and the time of the first one.
+    JSON nulls have no type and are not reported.
+    """
+    declared = records.sparkSession.createDataFrame(
+        _declared_fields(families), "event_type string, parent string, field string, json_type string")
+    objects = sorted({(event_type, field) for event_type, parent, field, kind in _declared_fields(families) if kind == "object"})
+
+    def entries(value: Column) -> Column:
+        return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+
+    events = classify(records).where(F.col("ev.event_type").isin([t for family in families for t in family.event_types]))
+    fields = events.select(F.col("ev.event_type").alias("event_type"), "timestamp", F.inline(entries(F.col("ev.doc"))))
+    declared_object = F.struct("event_type", "key").isin([F.struct(F.lit(t), F.lit(f)) for t, f in objects])
+    inner = F.when(declared_object & (_json_type(F.col("value")) == "object"), F.transform(
+        entries(F.col("value")), lambda e: F.struct(F.col("key").alias("parent"), e["key"].alias("field"), e["value"].alias("value"))))
+    here = F.array(F.struct(F.lit("").alias("parent"), F.col("key").alias("field"), F.col("value")))
+    every = fields.select("event_type", "timestamp", F.inline(F.concat(here, F.coalesce(inner, F.slice(here, 1, 0)))))
+    found = every.select("event_type", "parent", "field", _json_type(F.col("value")).alias("json_type"), "timestamp")
+    return found.where("json_type is not null").groupBy("event_type", "parent", "field", "json_type").agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_seen")).join(
+        declared, ["event_type", "parent", "field", "json_type"], "left_anti")

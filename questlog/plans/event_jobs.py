@@ -68,3 +68,9 @@ def stream_item_sales(spark: SparkSession, folder: str) -> DataFrame:
     base = work_folder(spark, "item-sales")
     sales.start_sales_job(_stream(spark, folder), base, f"{base}-checkpoint").awaitTermination()
     return sales.current_sales(spark, base)
+
+
+def undeclared_event_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and types of landed events that their declared schemas drop, so that new game data is noticed."""
+    prepare(spark)
+    return topic.undeclared_fields(tables.read_topic_dump(spark, folder))

@@ -72,3 +72,21 @@ def test_sales_count_repeated_events_once_over_batches_and_restarts(spark, folde
         sales.start_sales_job(source, f"{tmp_path}/sales", f"{tmp_path}/checkpoint").awaitTermination()
     assert shown(sales.current_sales(spark, f"{tmp_path}/sales")) == expected
     assert spark.read.parquet(f"{tmp_path}/sales/ledger").where(F.col("counted_at").isNotNull()).count() == 1
+
+
+def test_undeclared_fields_are_reported_with_type_and_first_time(spark):
+    # made-up payloads with keys and types that the landing schemas lack
+    payloads = ["""{"event_type": "buy_item", "username": 7, "item_type": "axe", "Inventory": [1], "user_info": {"age": 3, "inventory": []}}""",
+                """{"event_type": "buy_item", "username": 8.5, "gift": true, "gift": null, "user_info": "text"}""",
+                """{"event_type": "join_guild", "user_info": {"password": 1}, "host": "h", "Host": "h"}""",
+                """{"event_type": "login", "user_info": {"password": 1, "session_datetime": null, "deep": {"er": 1}}}""",
+                """{"event_type": "default", "other": 1}""", "{bad", "[1]"]
+    rows = [(p, f"2026-06-01 00:00:0{i}") for i, p in enumerate(payloads)]
+    records = spark.createDataFrame(rows, "value string, timestamp string").selectExpr("encode(value, 'UTF-8') value", "timestamp(timestamp) timestamp")
+    found = {(r.event_type, r.parent, r.field, r.json_type, r.records, r.first_seen.second)
+             for r in topic.undeclared_fields(records).collect()}
+    assert found == {
+        ("buy_item", "", "username", "number", 2, 0), ("buy_item", "", "Inventory", "array", 1, 0),
+        ("buy_item", "user_info", "age", "number", 1, 0), ("buy_item", "", "user_info", "string", 1, 1),
+        ("join_guild", "", "user_info", "object", 1, 2), ("join_guild", "", "host", "string", 1, 2),
+        ("login", "user_info", "password", "number", 1, 3), ("login", "user_info", "deep", "object", 1, 3)}
