@@ -34,5 +34,6 @@ def daily_session_status(spark: SparkSession, folder: str, target: str | None =
     players, sessions = write_histories(spark, folder, target or work_folder(spark, "history"))
     days = players.agg(F.min("valid_from").cast("date").alias("first"), F.max("valid_from").cast("date").alias("last"))
     ends = days.where(F.col("first").isNotNull()).select(
-        F.explode(F.sequence(F.date_add("first", 1), F.date_add("last", 1))).cast("timestamp_ntz").alias("as_of"))
+        F.explode(F.sequence(F.date_add("first", 1), F.date_add("last", 1))).alias("day")).select(
+        F.col("day").cast("timestamp_ntz").alias("as_of"))
     return history.session_status_at(players, sessions, ends)

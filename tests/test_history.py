@@ -3,12 +3,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 import sequential_model
 from game_data import data_dir
 from questlog.operators import history
 from questlog.operators.replay import Replay
 from questlog.operators.requests import prepared_requests
+from questlog.plans import history_jobs
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -61,3 +63,12 @@ def test_histories_equal_the_state_of_every_second(spark, scale):
     got = [tuple(r) for r in history.session_status_at(players, sessions, asked).collect()]
     assert len(got) == len(at) and set(got) == at
     assert history.at_times(players, asked.limit(0)).count() == 0
+
+
+def test_daily_status_covers_every_day_and_session(spark):
+    daily = history_jobs.daily_session_status(spark, data_dir("sf0.001")).groupBy("as_of").agg(
+        F.count("*").alias("sessions"), F.count_distinct("session_id").alias("ids"), F.count_if(F.col("status") == "active").alias("active"))
+    rows = daily.orderBy("as_of").collect()
+    assert all(b.as_of - a.as_of == dt.timedelta(days=1) for a, b in zip(rows, rows[1:]))
+    assert all(r.sessions == r.ids for r in rows) and rows[-1].sessions == max(r.sessions for r in rows)
+    assert any(r.active for r in rows)
