@@ -2,15 +2,18 @@
 
 A notice may lack or add a small part of the words of a known wording.  A wording is
 therefore cut into one piece more than words may differ: at least one piece stands
-unchanged in every such notice.  Where a piece occurs, the words around it are aligned
-with the whole wording, and the notice is reported with exactly the words it lacks or
-adds, and with how much better a compressor predicts it that knows the wording.
+unchanged in every such notice.  The words around such a piece are a candidate block.
+It is compressed once for every wording, with the wording as the compressor's
+dictionary: the wording that makes it smallest is the likeliest one.  In that order the
+wordings are compared with the block word by word, and the first that differs in few
+enough words is reported, with exactly the words that the notice lacks or adds.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
@@ -48,11 +51,22 @@ WORDINGS = {
         "Licensed under CC BY-NC 4.0.",
         "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 MAX_DIFFERENCE = 0.15      # words lacking or added, per word of the wording
-WORD = re.compile(r"[\w.+-]*\w")
+WORD = re.compile(r"\w++(?:[.+-]++\w++)*+")    # never steps back, so long runs of dashes or dots cost nothing
 VERSION = re.compile(r"\d")
+LEVEL = 3                  # of compression
 
 NOTICES = "array<struct<license string, line int, reduction double, lacking array<string>, added array<string>>>"
 NOTICE = pa.list_(pa.struct([("license", pa.string()), ("line", pa.int32()), ("reduction", pa.float64()),
@@ -92,15 +106,15 @@ class Wording:
         self.license_id, self.words = license_id, WORD.findall(text.lower())
         self.reach = int(MAX_DIFFERENCE * len(self.words))
         cuts = [len(self.words) * k // (self.reach + 1) for k in range(self.reach + 2)]
-        self.pieces = [(a, f" {' '.join(self.words[a:b])} ") for a, b in zip(cuts, cuts[1:])]
-        # the longest word of every piece: a text without any of them has no notice
-        self.hints = {max(self.words[a:b], key=len) for a, b in zip(cuts, cuts[1:]) if a < b}
+        self.pieces = [(a, self.words[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
         known = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.primed = zstandard.ZstdCompressor(level=3, dict_data=known)
+        known.precompute_compress(level=LEVEL)
+        self.primed = zstandard.ZstdCompressor(level=LEVEL, dict_data=known)
 
     def places(self, joined: str) -> Iterator[int]:
         """Where the wording would begin, by each of its pieces among words joined by spaces."""
         for offset, piece in self.pieces:
+            piece = f" {' '.join(piece)} "
             at, seen, number = joined.find(piece), 0, 0
             while at >= 0:
                 number, seen = number + joined.count(" ", seen, at), at
@@ -108,43 +122,75 @@ class Wording:
                 at = joined.find(piece, at + 1)
 
 
+@dataclass
+class Notice:
+    """A confirmed notice: its words from ``first`` to before ``end``, and the bytes that knowing the wording saves."""
+
+    first: int
+    end: int
+    license_id: str
+    lacking: list[str]
+    added: list[str]
+    saved: int
+    size: int
+
+    @property
+    def gain(self) -> int:
+        """Bytes saved, less those it takes to tell the differences."""
+        return self.saved - sum(len(word) + 1 for word in self.lacking + self.added)
+
+
 class Scanner:
     """Finds the notices of all given wordings."""
 
     def __init__(self, wordings: dict[str, list[str]]):
-        self.alone = zstandard.ZstdCompressor(level=3)
+        self.alone = zstandard.ZstdCompressor(level=LEVEL)
         self.known = [Wording(license_id, text) for license_id, texts in wordings.items() for text in texts]
-        self.hints = sorted(set().union(*(wording.hints for wording in self.known)))
+        # the words of every piece, longest first: a text that lacks a word of each piece has no notice
+        self.hints = sorted({tuple(sorted(set(piece), key=lambda w: (-len(w), w)))
+                             for wording in self.known for _, piece in wording.pieces})
+
+    def blocks(self, words: list[str]) -> set[tuple[int, int]]:
+        """Candidate blocks: as many words as a wording has, and may add, around each of its pieces."""
+        joined = f" {' '.join(words)} "
+        return {(max(place - wording.reach, 0), min(place + len(wording.words) + wording.reach, len(words)))
+                for wording in self.known for place in wording.places(joined)}
+
+    def best(self, words: list[str], begin: int, end: int) -> Notice | None:
+        """The notice in a block by the wording that reduces its size most and agrees with its words."""
+        block = words[begin:end]
+        data = " ".join(block).encode()
+        for wording in sorted(self.known, key=lambda wording: len(wording.primed.compress(data))):
+            if len(wording.words) - wording.reach > len(block):
+                continue
+            first, last, lacking, added = align(wording.words, block)
+            if len(lacking) + len(added) <= wording.reach and not any(VERSION.search(w) for w in lacking + added):
+                notice = " ".join(block[first:last]).encode()
+                size = len(self.alone.compress(notice))
+                return Notice(begin + first, begin + last, wording.license_id, lacking, added,
+                              size - len(wording.primed.compress(notice)), size)
+        return None
 
     def notices(self, text: str) -> list[dict]:
-        """All notices of a text in order; of those that overlap, the one that agrees in most words."""
+        """All notices of a text in order; of those that overlap, the one that its wording shortens most."""
         text = text.lower()
-        if not any(hint in text for hint in self.hints):
+        if not any(all(word in text for word in piece) for piece in self.hints):
             return []
         words = WORD.findall(text)
-        joined, found = f" {' '.join(words)} ", {}
-        for wording in self.known:
-            size, reach = len(wording.words), wording.reach
-            for place in set(wording.places(joined)):
-                begin = max(place - reach, 0)
-                first, end, lacking, added = align(wording.words, words[begin:place + size + reach])
-                differences = len(lacking) + len(added)
-                if differences <= reach and not any(VERSION.search(w) for w in lacking + added):
-                    found[begin + first, begin + end, wording.license_id] = size - differences, wording, lacking, added
+        found = [notice for block in self.blocks(words) if (notice := self.best(words, *block))]
         taken, chosen = set(), []
-        for (first, end, _), match in sorted(found.items(), key=lambda f: (-f[1][0], f[0])):
-            if taken.isdisjoint(range(first, end)):
-                taken.update(range(first, end))
-                chosen.append((first, end, *match))
+        for notice in sorted(found, key=lambda n: (-n.gain, n.first, n.end, n.license_id)):
+            if taken.isdisjoint(range(notice.first, notice.end)):
+                taken.update(range(notice.first, notice.end))
+                chosen.append(notice)
         if not chosen:
             return []
         starts = [m.start() for m in WORD.finditer(text)]
         line, seen, out = 1, 0, []
-        for first, end, _, wording, lacking, added in sorted(chosen, key=lambda c: c[:2]):
-            line, seen = line + text.count("\n", seen, starts[first]), starts[first]
-            data = " ".join(words[first:end]).encode()
-            out.append({"license": wording.license_id, "line": line, "lacking": lacking, "added": added,
-                        "reduction": 1 - len(wording.primed.compress(data)) / len(self.alone.compress(data))})
+        for notice in sorted(chosen, key=lambda n: n.first):
+            line, seen = line + text.count("\n", seen, starts[notice.first]), starts[notice.first]
+            out.append({"license": notice.license_id, "line": line, "reduction": notice.saved / notice.size,
+                        "lacking": notice.lacking, "added": notice.added})
         return out
 
 
@@ -156,7 +202,7 @@ def scan_licenses(documents: DataFrame, wordings: dict[str, list[str]] = WORDING
     (distinct ids in order, empty if there is none) and ``notices``: license, line from 1
     on which it begins, size reduction by knowing the wording, and the words that it lacks
     or adds against the usual wording.  Another version number is another license.
-    Null and empty texts have no notice.
+    Null and empty texts have no notice; repeated rows are scanned and returned each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
