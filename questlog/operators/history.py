@@ -100,3 +100,28 @@ def session_status_at(players: DataFrame, sessions: DataFrame, times: DataFrame)
     holders = at_times(sessions, times).select("as_of", "session_id", "username")
     states = at_times(players, times).select("as_of", "username", "status")
     return holders.join(states, ["as_of", "username"]).select("as_of", "session_id", "username", "status")
+
+
+def daily_peaks(players: DataFrame, first, last) -> DataFrame:
+    """The most players active in one second of each day from ``first`` to ``last``, and the first such second.
+
+    Every run of activity adds one player at its start and takes one away at its end.  The
+    changes are summed per second, and the running total is scanned by day.
+    Columns: day, peak_players, peak_at (null on days without an active player).
+    """
+    def change(second, players):
+        return F.struct(second.alias("sec"), F.lit(players).cast("long").alias("change"))
+
+    runs = players.where(F.col("status") == ACTIVE).select(F.inline(F.array(
+        change(clock.epoch_seconds("valid_from"), 1), change(clock.epoch_seconds("valid_to"), -1))))
+    days = players.sparkSession.range(1).select(F.explode(F.sequence(
+        F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day"))
+    midnights = days.select(F.inline(F.array(change(clock.epoch_seconds(F.col("day").cast("timestamp_ntz")), 0))))
+    seconds = runs.union(midnights).groupBy("sec").agg(F.sum("change").alias("change")).withColumns(
+        {"_all": F.lit(0), "_day": F.floor(F.col("sec") / F.lit(BIN_SECONDS))})
+    totals = prefix_scan(seconds, "_all", "_day", ["sec"], [Running("active", F.col("change"), "sum")])
+    peaks = totals.groupBy("_day").agg(F.max(F.struct("active", -F.col("sec"))).alias("peak"))
+    second = clock.from_epoch_seconds(-F.col("peak.col2"))
+    return peaks.select(second.cast("date").alias("day"), F.col("peak.active").alias("peak_players"),
+                        F.when(F.col("peak.active") > 0, second).alias("peak_at")).where(
+        F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from questlog.functions import clock, http
 from questlog.operators import requests as req_ops
+from questlog.operators import returns
 from questlog.operators.prefix import Running, prefix_scan
 from questlog.operators.replay import OK, Replay
 from questlog.session import prepare
@@ -80,3 +81,8 @@ def guild_churn(spark: SparkSession, folder: str) -> DataFrame:
     left = left.groupBy("guild").agg(F.sum("times").alias("departures"), F.count("*").alias("leavers"))
     return joins.groupBy("guild").agg(F.count("*").alias("joins")).join(left, "guild", "left").na.fill(
         0, ["departures", "leavers"])
+
+
+def return_forecast(spark: SparkSession, folder: str, cutoff: str = "2026-06-22 00:00:00") -> DataFrame:
+    """Chance that each player signed up by the cutoff comes back within a week, and whether they did."""
+    return returns.return_forecast(_replayed(spark, folder, tables.GAME_REQUESTS).accepted_actions, cutoff)

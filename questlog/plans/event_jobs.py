@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.operators import catalog, topic
+from questlog.operators import attribution, catalog, purchases, topic
 from questlog.session import materialize, prepare, work_folder
 from questlog.sources import tables
-from questlog.streaming import extract_jobs, sales
+from questlog.streaming import archive, extract_jobs, sales
 
 INVENTORY_TABLE = "events_buy_inventory"
 
@@ -74,3 +74,31 @@ def undeclared_event_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Fields and types of landed events that their declared schemas drop, so that new game data is noticed."""
     prepare(spark)
     return topic.undeclared_fields(tables.read_topic_dump(spark, folder))
+
+
+def guild_item_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per item and guild, by the guild each buyer belonged to at the time."""
+    prepare(spark)
+    return attribution.guild_item_sales(tables.read_topic_dump(spark, folder))
+
+
+def login_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The player behind each login event, through the session ids of purchases and guild joins."""
+    prepare(spark)
+    return attribution.login_players(tables.read_topic_dump(spark, folder))
+
+
+def purchase_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One table of all purchases in the landed buy files and the event topic, each once, with its inventory."""
+    prepare(spark)
+    target = target or work_folder(spark, "purchase-history")
+    landed = purchases.landed_records(tables.read_landed_buys(spark, folder))
+    purchases.add_purchases(landed.union(tables.read_topic_dump(spark, folder).select("value", "timestamp")), target)
+    return purchases.read_purchases(spark, target)
+
+
+def archive_topic(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The event topic archived by UTC day up to its present end."""
+    target = target or work_folder(spark, "topic-archive")
+    archive.archive_new_records(_stream(spark, folder), f"{target}/records", f"{target}/checkpoint")
+    return archive.read_archive(spark, f"{target}/records")

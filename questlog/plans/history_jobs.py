@@ -37,3 +37,10 @@ def daily_session_status(spark: SparkSession, folder: str, target: str | None =
         F.explode(F.sequence(F.date_add("first", 1), F.date_add("last", 1))).alias("day")).select(
         F.col("day").cast("timestamp_ntz").alias("as_of"))
     return history.session_status_at(players, sessions, ends)
+
+
+def peak_players(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Most players active at the same moment of each day of the log, and when."""
+    ends = tables.read_requests(spark, folder).agg(F.min("ts").cast("date"), F.max("ts").cast("date")).first()
+    players, _ = write_histories(spark, folder, target or work_folder(spark, "history"))
+    return history.daily_peaks(players, *ends)

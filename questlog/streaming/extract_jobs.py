@@ -74,3 +74,10 @@ def land_until_caught_up(records: DataFrame, family: EventFamily, output_path: s
                          on_malformed=on_malformed)
     q.awaitTermination()
     return q
+
+
+def kafka_range(spark: SparkSession, bootstrap_servers: str, subscribe: str = "events",
+                starting_offsets: str = "earliest", ending_offsets: str = "latest") -> DataFrame:
+    """One bounded read of the event topic between two offsets per partition (names or the connector's JSON)."""
+    options = topic.kafka_reader_options(bootstrap_servers, subscribe, starting_offsets, ending_offsets)
+    return spark.read.format("kafka").options(**options).load()

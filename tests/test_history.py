@@ -1,5 +1,6 @@
 """History tables against each player's state worked out second by second from a sequential replay."""
 
+import collections
 import datetime as dt
 
 import pytest
@@ -72,3 +73,25 @@ def test_daily_status_covers_every_day_and_session(spark):
     assert all(b.as_of - a.as_of == dt.timedelta(days=1) for a, b in zip(rows, rows[1:]))
     assert all(r.sessions == r.ids for r in rows) and rows[-1].sessions == max(r.sessions for r in rows)
     assert any(r.active for r in rows)
+
+
+def test_peaks_equal_counting_every_second(spark):
+    # made-up runs of activity: overlapping, over midnight, touching, and a day without any
+    runs = [("ann", "2026-06-01 10:00:00", "2026-06-01 12:00:01"), ("bob", "2026-06-01 11:00:00", "2026-06-01 13:00:01"),
+            ("bob", "2026-06-01 13:00:01", "2026-06-01 14:00:00"), ("cat", "2026-06-01 23:30:00", "2026-06-02 01:30:01"),
+            ("dan", "2026-06-04 23:59:59", "2026-06-05 02:00:00")]
+    players = spark.createDataFrame([(*r, "active") for r in runs] + [("ann", runs[0][2], None, "inactive")],
+                                    "username string, a string, b string, status string").selectExpr(
+        "username", "cast(a as timestamp_ntz) valid_from", "cast(b as timestamp_ntz) valid_to", "status")
+    found = history.daily_peaks(players, dt.date(2026, 6, 1), dt.date(2026, 6, 4)).orderBy("day").collect()
+    expected = []
+    for day in range(4):
+        counts = collections.Counter()
+        midnight = dt.datetime(2026, 6, 1 + day)
+        for _, a, b in runs:
+            a, b = (int((dt.datetime.fromisoformat(x) - midnight).total_seconds()) for x in (a, b))
+            counts.update(range(max(a, 0), min(b, 86400)))
+        most = max(counts.values(), default=0)
+        at = midnight + dt.timedelta(seconds=min(s for s, n in counts.items() if n == most)) if most else None
+        expected.append((midnight.date(), most, at))
+    assert [tuple(r) for r in found] == expected
