@@ -268,12 +268,22 @@ def parse_events(records: DataFrame) -> DataFrame:
     return c.select("topic", "partition", "offset", event.alias("event"))
 
 
-def union_families(tables: list[DataFrame]) -> DataFrame:
-    """One log from several typed family tables, duplicates kept, missing columns NULL."""
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t, allowMissingColumns=True)
-    return out
+def extract_families(records: DataFrame, families: tuple[EventFamily, ...] = (BUY, GUILD, USER),
+                     on_malformed: str = DROP) -> DataFrame:
+    """The rows of several families in one log, from one parse of the topic; duplicates kept.
+
+    A column is NULL in the rows of a family that does not declare it, whatever the payload
+    holds.  An event type belongs to one family.
+    """
+    declared = {}
+    for family in families:
+        for field in family.fields:
+            declared.setdefault(field, []).extend(family.event_types)
+    selected = family_records(records, EventFamily("log", tuple(t for f in families for t in f.event_types), ()), on_malformed)
+    return selected.select(
+        payload.payload_text("value").alias("raw_event"), payload.utc_time_text("timestamp").alias("timestamp"),
+        *[F.when(F.col("ev.event_type").isin(types), F.try_variant_get(F.col("ev.doc"), _json_path(key), typ)).alias(column)
+          for (column, key, typ), types in declared.items()])
 
 
 def _json_type(value: Column) -> Column:

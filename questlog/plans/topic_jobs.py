@@ -243,8 +243,7 @@ def parse_event_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """The buy, guild and user family tables merged into one log, duplicates kept."""
-    r = _records(spark, folder)
-    return topic.union_families([topic.extract_family(r, f) for f in (topic.BUY, topic.GUILD, topic.USER)])
+    return topic.extract_families(_records(spark, folder))
 
 
 # ---------------------------------------------------------------- landed buys
