@@ -72,7 +72,8 @@ class PieceTokenizer:
     """A sentence-piece model, given as its file's content; it puts a space before a text itself.
 
     No piece joins a space to a character before it, so texts are encoded word by word,
-    and words seen before are looked up.
+    and words seen before are looked up.  A space that ends a text leaves an empty word,
+    which the model would give no token; its token is the space itself.
     """
 
     CUT = re.compile(r"(?<=[^ ]) ")     # spaces in a row stay with the word after them
@@ -82,6 +83,7 @@ class PieceTokenizer:
         self.bytes = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("\u2581", " ").encode()
                       for i in range(self.model.get_piece_size()) for piece in [self.model.id_to_piece(i)]]
         self.lengths = np.array(list(map(len, self.bytes)), np.int64)
+        self.space = self.model.piece_to_id("\u2581")
         self.known = {}
 
     def words(self, text: str) -> list[str]:
@@ -95,6 +97,7 @@ class PieceTokenizer:
         cut = list(map(self.words, texts))
         new = list(set(chain.from_iterable(cut)) - self.known.keys())
         for word, ids in zip(new, self.model.encode(new, num_threads=1)):
+            ids = ids or [self.space]
             restored = b"".join(map(self.bytes.__getitem__, ids)) == b" " + word.encode()
             self.known[word] = array("i", ids).tobytes() if restored else None
         for words in cut:

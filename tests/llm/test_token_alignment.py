@@ -64,6 +64,13 @@ def test_equals_single_steps(spark, files):
     assert expected[8] == [] and expected[0]
 
 
+def test_texts_that_end_with_spaces(files):
+    texts = ["ends with a space ", "two  ", "line\n ", " both ", "   ", "none"]      # made up
+    model = sentencepiece.SentencePieceProcessor(model_file=files[1])
+    tokenizer = alignment.PieceTokenizer(open(files[1], "rb").read())
+    assert [ids.tolist() for ids in tokenizer.encode_all(texts)] == model.encode(texts)
+
+
 def test_stretches_of_any_length():
     rng = np.random.default_rng(2)
     for size in (1, 2, 15, 16, 17, 300, 5000):
