@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from questlog.functions import clock, http
 from questlog.operators import replay
 from questlog.operators import requests as req_ops
-from questlog.streaming.players import FIELDS, REQUEST, Names, Players, Sessions
+from questlog.streaming.players import FIELDS, PACKED, Names, Players, Sessions, unpacked
 
 REQUEST_SCHEMA = (
     "request_id bigint, ts timestamp_ntz, url string, headers map<string,string>, issued_session_id string"
@@ -70,7 +70,7 @@ def decided_requests(requests: DataFrame, idle_rule: str = clock.ELAPSED, catalo
         # rows without a key are spread instead of forming one large group
         alone = F.when(key.isNull(), F.col("request_id") % SPREAD)
         groups = rows.withColumns({"key": key, "alone": alone}).groupBy("key", "alone")
-        return groups.transformWithState(processor, REQUEST, "append", "none")
+        return groups.transformWithState(processor, PACKED, "append", "none").select(unpacked())
 
     signups = keyed(taken((F.col("action") == http.SIGNUP) & complete), F.col("username"), Names())
     granted = F.when((F.col("action") != http.SIGNUP) | (F.col("outcome") == replay.OK), F.col("session_id"))
@@ -132,9 +132,10 @@ def read_players(spark: SparkSession, checkpoint: str) -> DataFrame:
     state = (spark.read.format("statestore").option("operatorId", operator).option("stateVarName", name).load(checkpoint)
              for name in ("player", "inventory"))
     players, items = (part.withColumn("username", F.col("key.key")).drop("key") for part in state)
-    items = items.groupBy("username").agg(F.array_sort(F.collect_list("list_element")).alias("bought"))
+    items = items.groupBy("username").agg(F.array_sort(F.collect_list(
+        F.struct("user_map_key.position", "user_map_value.items"))).alias("bought"))
     none = F.array().cast("array<string>")
     return players.join(items, "username", "left").select(
         "username", "value.password", F.col("value.clock").alias("clock_sec"),
         F.timestamp_add("MICROSECOND", F.col("value.active_at"), clock.zoneless_epoch()).alias("last_active"),
-        F.coalesce(F.col("bought.item"), none).alias("inventory"), "value.guild")
+        F.coalesce(F.flatten("bought.items"), none).alias("inventory"), "value.guild")
