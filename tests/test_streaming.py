@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from game_data import data_dir
 from questlog.operators.requests import prepared_requests
 from questlog.operators.replay import Replay
-from questlog.streaming import stateful
+from questlog.streaming import players, stateful
 
 
 def test_stream_in_slices_with_restart_equals_batch(spark):
@@ -62,8 +62,19 @@ def test_late_requests_by_session_and_by_player(spark):
     outcomes = {r.request_id: (r.username, r.outcome) for r in stateful.read_decisions(spark, base).where("request_id < 100").collect()}
     assert outcomes == {1: ("ann", "ok"), 2: ("bob", "ok"), 3: ("ann", "ok"), 4: ("ann", "ok"), 5: ("bob", "late"),
                         6: ("ann", "late"), 7: ("bob", "ok")}
-    players = {r.username: r for r in stateful.read_players(spark, ckpt).collect()}
-    assert len(players) == 42 and players["ann"].inventory == ["sword"] and players["bob"].inventory == ["potion"]
+    found = {r.username: r for r in stateful.read_players(spark, ckpt).collect()}
+    assert len(found) == 42 and found["ann"].inventory == ["sword"] and found["bob"].inventory == ["potion"]
     # the second batch names two players and one session; the other forty cost nothing
     steps = [s for p in query.recentProgress for s in p.stateOperators if s.operatorName.startswith("transformWithState")]
     assert sum(s.numRowsUpdated for s in steps) <= 6
+
+
+def test_requests_of_one_key_are_kept_as_numbers():
+    content = dict.fromkeys(players.CONTENT) | {"action": "buy", "param": "sword"}      # made up
+    requests = [{"request_id": i, "at": i // 2 * -1, **content} for i in range(50_000)]
+    ids, times, numbers, contents = players.pack(requests)
+    assert len(contents) == 1 and all(a.itemsize * len(a) <= 8 * 50_000 for a in (ids, times, numbers))
+    ordered = list(players.in_order(requests))
+    assert ordered == sorted(requests, key=lambda r: (r["at"], r["request_id"]))
+    packed = list(players.packed_rows(iter(ordered)))
+    assert len(packed) == 4 and [i for row in packed for i in row.request_id] == [r["request_id"] for r in ordered]
