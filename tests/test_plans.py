@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from game_data import data_dir
 from questlog.operators import topic
-from questlog.plans import topic_jobs
+from questlog.plans import request_jobs, topic_jobs
 
 
 def plan_text(df):
@@ -35,3 +35,10 @@ def test_fail_mode_stops_on_malformed_payloads(spark):
     assert topic.extract_family(records, topic.BUY).count() == 1
     with pytest.raises(PySparkException):
         topic.extract_family(records, topic.BUY, on_malformed=topic.FAIL).collect()
+
+
+def test_login_profiles_are_built_after_the_last_join(spark):
+    logins = request_jobs.replay_logins(spark, data_dir("sf0.001"))
+    plan = logins._jdf.queryExecution().optimizedPlan().toString()
+    # a plan lists its last step first
+    assert -1 < plan.find("slice(") < plan.find("Join ")
