@@ -40,6 +40,7 @@ def folder(spark, tmp_path):
 def test_landed_buys_show_the_inventory(spark, folder):
     event_jobs.land_buy_inventories(spark, folder)
     rows = spark.sql(f"SELECT inventory FROM {event_jobs.INVENTORY_TABLE} ORDER BY size(inventory)").collect()
+    spark.sql(f"DROP TABLE {event_jobs.INVENTORY_TABLE}")     # other tests list the catalog of this session
     assert [r.inventory for r in rows] == [[], ["sword"], ["sword", "axe", "sword"], ["sword", "axe", "sword"]]
 
 
